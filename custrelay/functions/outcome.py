@@ -22,7 +22,12 @@ def succeeded(status) -> Column:
 
 
 def outcome_label(status) -> Column:
-    return F.when(succeeded(status), F.lit(SUCCESS)).otherwise(F.lit(FAILED))
+    return label(succeeded(status))
+
+
+def label(ok) -> Column:
+    """'success' for a true flag, 'failed' otherwise."""
+    return F.when(col_(ok), F.lit(SUCCESS)).otherwise(F.lit(FAILED))
 
 
 def error_class(status, error) -> Column:

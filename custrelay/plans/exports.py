@@ -67,7 +67,7 @@ SELECT field,
        count(*) FILTER (WHERE regexp_matches(value, '[^\\x00-\\x7F]')) AS non_ascii_count,
        count(DISTINCT value) AS distinct_count,
        CAST(max(length(value)) AS INTEGER) AS max_length
-FROM (UNPIVOT (SELECT {cols} FROM {table}) ON {cols} INTO NAME field VALUE value INCLUDE NULLS)
+FROM (UNPIVOT INCLUDE NULLS {table} ON {cols} INTO NAME field VALUE value)
 GROUP BY field
 """
 
