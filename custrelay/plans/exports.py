@@ -56,7 +56,7 @@ def export_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _field_quality_sql(table: str, fields) -> str:
-    cols = ", ".join(fields)
+    long = " UNION ALL ".join(f"SELECT '{f}' AS field, CAST({f} AS VARCHAR) AS value FROM {table}" for f in fields)
     return f"""
 SELECT field,
        count(*) AS rows,
@@ -67,7 +67,7 @@ SELECT field,
        count(*) FILTER (WHERE regexp_matches(value, '[^\\x00-\\x7F]')) AS non_ascii_count,
        count(DISTINCT value) AS distinct_count,
        CAST(max(length(value)) AS INTEGER) AS max_length
-FROM (UNPIVOT INCLUDE NULLS {table} ON {cols} INTO NAME field VALUE value)
+FROM ({long})
 GROUP BY field
 """
 
