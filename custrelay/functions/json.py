@@ -36,23 +36,17 @@ def _require_last_key_wins() -> None:
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _wrapped(body: Column):
+def wrapped_parses(body) -> tuple[Column, Column]:
+    """The two sentinel-wrapped parses ``[<body>,0]`` and ``[0,<body>]`` as variants."""
+    _require_last_key_wins()
+    body = col_(body)
     head = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
     tail = F.try_parse_json(F.concat(F.lit("[0,"), body, F.lit("]")))
     return head, tail
 
 
-def strict_json(body) -> tuple[Column, Column]:
-    """Return ``(is_valid, value)`` for JSON text.
-
-    ``is_valid`` is true when the text, apart from surrounding white space, is
-    one complete valid JSON text; NULL text is not valid.  ``value`` is the
-    parsed ``VARIANT`` (a variant null for the text ``null``), NULL when not
-    valid.  A repeated object key keeps its last value.
-    """
-    _require_last_key_wins()
-    body = col_(body)
-    head, tail = _wrapped(body)
+def validity_from_parses(body: Column, head: Column, tail: Column) -> tuple[Column, Column]:
+    """``(is_valid, value)`` from the two wrapped parses of ``body``."""
     valid = (
         body.isNotNull()
         & F.try_variant_get(head, "$[1]", "variant").isNotNull()
@@ -64,6 +58,20 @@ def strict_json(body) -> tuple[Column, Column]:
     return valid, value
 
 
+def strict_json(body) -> tuple[Column, Column]:
+    """Return ``(is_valid, value)`` for JSON text.
+
+    ``is_valid`` is true when the text, apart from surrounding white space, is
+    one complete valid JSON text; NULL text is not valid.  ``value`` is the
+    parsed ``VARIANT`` (a variant null for the text ``null``), NULL when not
+    valid.  A repeated object key keeps its last value.  When both results
+    are used, project ``wrapped_parses`` as columns first so each body is
+    parsed only twice.
+    """
+    head, tail = wrapped_parses(body)
+    return validity_from_parses(col_(body), head, tail)
+
+
 def variant_type(v) -> Column:
     """JSON type name of a variant value: string, number, boolean, null, object, array."""
     s = F.schema_of_variant(col_(v))
@@ -75,6 +83,16 @@ def variant_type(v) -> Column:
             .when(s.isNotNull(), F.lit("number")))
 
 
+def reason_from_parses(body: Column, head: Column, tail: Column) -> tuple[Column, Column]:
+    """``(reason, value)`` from the two wrapped parses of ``body``; see ``body_reason``."""
+    valid, value = validity_from_parses(body, head, tail)
+    is_object = F.schema_of_variant(value).startswith("OBJECT")
+    reason = (F.when(body.isNull(), F.lit(REASON_NULL_BODY))
+              .when(~valid, F.lit(REASON_NOT_JSON))
+              .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_NOT_OBJECT)))
+    return reason, value
+
+
 def body_reason(body) -> tuple[Column, Column]:
     """Return ``(reason, value)``: the rejection class of a body and its parsed value.
 
@@ -82,13 +100,8 @@ def body_reason(body) -> tuple[Column, Column]:
     complete JSON text, ``not_object`` for valid JSON that is not an object,
     and NULL for an accepted object.
     """
-    body = col_(body)
-    valid, value = strict_json(body)
-    is_object = F.schema_of_variant(value).startswith("OBJECT")
-    reason = (F.when(body.isNull(), F.lit(REASON_NULL_BODY))
-              .when(~valid, F.lit(REASON_NOT_JSON))
-              .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_NOT_OBJECT)))
-    return reason, value
+    head, tail = wrapped_parses(body)
+    return reason_from_parses(col_(body), head, tail)
 
 
 def value_text(v) -> Column:

@@ -61,7 +61,8 @@ def latest_outcome_per_row(attempts: DataFrame) -> DataFrame:
     last = F.max(F.struct("attempted_at", "attempt_id", "http_status")).alias("_last")
     g = a.groupBy("export_row").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.countDistinct("run_id").alias("runs"),
+        # the runs of one row are few: a set avoids a second shuffle keyed on (row, run)
+        F.size(F.collect_set("run_id")).cast("long").alias("runs"),
         last,
         F.min(F.when(F.col("ok"), F.col("attempted_at"))).alias("first_success_at"))
     return g.select("export_row", "attempts", "runs",

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custrelay.functions.ids import random_uuid
-from custrelay.functions.json import (body_reason, field_present, field_text, field_variant,
-                                      object_entries, value_text, variant_type)
+from custrelay.functions.json import (field_present, field_text, field_variant, object_entries,
+                                      reason_from_parses, value_text, variant_type, wrapped_parses)
 from custrelay.schemas import PROFILE_FIELDS
 
 ACK_MESSAGE = "Customer created"
@@ -33,21 +33,39 @@ def one_per_request(log: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def classify_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``reason`` (NULL when accepted), ``accepted`` and the parsed ``_value``."""
-    reason, value = body_reason(body)
-    return (df.withColumn("reason", reason)
-              .withColumn("accepted", F.col("reason").isNull())
-              .withColumn("_value", F.when(F.col("accepted"), value)))
+    """Add ``reason`` (NULL when accepted), ``accepted`` and the parsed ``_value``.
+
+    The two parses of the body are produced by a one-row ``inline`` generator.
+    Filters and projections above it refer to its output columns, so the
+    optimizer cannot copy the parse expressions into a pushed-down filter or
+    into every field extraction: each body is parsed exactly twice.
+    """
+    head, tail = wrapped_parses(body)
+    parsed = df.select("*", F.inline(F.array(F.struct(head.alias("_head"), tail.alias("_tail")))))
+    reason, value = reason_from_parses(F.col(body), F.col("_head"), F.col("_tail"))
+    return (parsed.withColumn("_value", value)
+                  .withColumn("reason", reason)
+                  .withColumn("accepted", F.col("reason").isNull())
+                  .drop("_head", "_tail"))
+
+
+_REASON_CODES = ("null_body", "not_json", "not_object")
 
 
 def request_reasons(log: DataFrame) -> DataFrame:
     """``(request_id, accepted, reason)`` for each request.
 
-    Bodies are classified where they are read, and only the short result is
-    shuffled to remove copies.
+    Bodies are classified where they are read; only ``(request_id, code)``,
+    two fixed-width values, crosses the shuffle that removes copies, so the
+    de-duplication is a hash aggregate.
     """
     classified = classify_bodies(log.select("request_id", "body"))
-    return one_per_request(classified.select("request_id", "accepted", "reason"))
+    code = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in _REASON_CODES]), F.col("reason")),
+                      F.lit(0)).cast("int")
+    per_request = classified.select("request_id", code.alias("_code")).groupBy("request_id") \
+        .agg(F.max("_code").alias("_code"))
+    reason = F.when(F.col("_code") > 0, F.element_at(F.array(*[F.lit(r) for r in _REASON_CODES]), F.col("_code")))
+    return per_request.select("request_id", (F.col("_code") == 0).alias("accepted"), reason.alias("reason"))
 
 
 def normalized_columns(value: str = "_value", fields=PROFILE_FIELDS) -> list[Column]:

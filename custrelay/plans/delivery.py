@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrelay.functions.json import record_json
-from custrelay.functions.outcome import succeeded
+from custrelay.functions.outcome import outcome_label, succeeded
 from custrelay.operators import delivery as D
 from custrelay.schemas import PAYLOAD_FIELDS, PROFILE_FIELDS
 from custrelay.session import apply_job_conf, read_table, scratch_path
@@ -213,3 +213,18 @@ WHERE l.s BETWEEN 100 AND 399
 
 def ledger_csv_dir(work: str) -> str:
     return os.path.join(work, "ledger")
+
+
+def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: successful, failed and all delivery attempts; (0, 0, 0) over no attempts."""
+    attempts = attempts_table(spark, tables_dir)
+    return D.overall_summary(attempts.select(outcome_label("http_status").alias("status")))
+
+
+# Overall success, failure and total counts of all attempts.
+OUTCOME_SUMMARY_SQL = """
+SELECT count(*) FILTER (WHERE http_status BETWEEN 100 AND 399) AS success_count,
+       count(*) FILTER (WHERE NOT coalesce(http_status BETWEEN 100 AND 399, false)) AS failure_count,
+       count(*) AS TotalCount
+FROM delivery_attempts
+"""

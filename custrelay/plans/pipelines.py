@@ -39,7 +39,7 @@ def generate_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str, n:
     terms = read_table(spark, tables_dir, "name_terms")
     places = read_table(spark, tables_dir, "geo_areas")
     profiles = enforce_schema(generate_profiles(spark, terms, places, n, seed), RANKED_PROFILE_SCHEMA)
-    write_csv(profiles, out_dir, single_file=True)
+    write_csv(profiles, out_dir, single_file=True, mode="overwrite")
     back = read_csv(spark, out_dir, columns=list(RANKED_PROFILE_SCHEMA.fieldNames()))
     return back.withColumn("country_id", F.col("country_id").cast("int"))
 
@@ -52,7 +52,7 @@ def generate_profiles_default(spark: SparkSession, tables_dir: str) -> DataFrame
 def csv_roundtrip(df: DataFrame, out_dir: str) -> DataFrame:
     """Write every column as text to one header CSV file and read the folder back as text."""
     text = text_columns(df)
-    write_csv(text, out_dir, single_file=True, lossless=True)
+    write_csv(text, out_dir, single_file=True, lossless=True, mode="overwrite")
     return read_csv(df.sparkSession, out_dir, columns=text.columns, lossless=True)
 
 
@@ -81,8 +81,8 @@ def enforce_profile_schema_job(spark: SparkSession, tables_dir: str, work_dir: s
     valid = checked.filter("valid")
     typed = valid.select("export_row", *[F.col(f) for f in PROFILE_FIELDS], "country_id")
     required = enforce_schema(typed, _required_export_schema())
-    required.write.mode("overwrite").parquet(os.path.join(work, "valid"))
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(os.path.join(work, "quarantine"))
+    required.write.mode("errorifexists").parquet(os.path.join(work, "valid"))
+    checked.filter(~F.col("valid")).write.mode("errorifexists").parquet(os.path.join(work, "quarantine"))
     return checked.select("export_row", "valid", "null_fields")
 
 
@@ -115,6 +115,13 @@ def repartition_by_row_count(spark: SparkSession, tables_dir: str, rows_per_part
                        F.greatest(F.count(F.lit(1)), F.lit(1)).cast("int").alias("partitions"))
 
 
+def partition_profile(spark: SparkSession, tables_dir: str, rows_per_partition: int = 800) -> DataFrame:
+    """Rows in each partition of the export rows after rebalancing (empty partitions absent)."""
+    apply_job_conf(spark)
+    df = read_table(spark, tables_dir, "profile_exports")
+    return D.partition_profile(D.rebalance_by_rows(df, rows_per_partition))
+
+
 def deliver_csv(spark: SparkSession, csv_dir: str, transport: http.TransportFactory, work_dir: str,
                 rows_per_partition: int = 800) -> dict:
     """Send every row of a header CSV folder once and record the outcomes.

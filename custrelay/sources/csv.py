@@ -37,8 +37,11 @@ DEFAULT_READ_OPTIONS = {"header": "true", "inferSchema": "false"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, lossless: bool = True,
-              mode: str = "overwrite") -> None:
-    """Write ``df`` as a header CSV folder, replacing only ``path``.
+              mode: str = "errorifexists") -> None:
+    """Write ``df`` as a header CSV folder.
+
+    ``mode="overwrite"`` replaces the folder ``path`` (and nothing beside
+    it); the default refuses to write into an existing folder.
 
     With ``single_file`` the rows are shuffled into one partition at the end
     (``repartition(1)``), so the upstream stages stay parallel and only the

@@ -8,13 +8,17 @@ folder (Parquet) that a catalog can register.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def stage(df: DataFrame, staging_dir: str) -> DataFrame:
-    """Write ``df`` to ``staging_dir`` and return the staged rows."""
-    df.write.mode("overwrite").parquet(staging_dir)
-    return df.sparkSession.read.parquet(staging_dir)
+    """Write ``df`` to a new folder under ``staging_dir`` and return the staged rows."""
+    target = os.path.join(staging_dir, f"load-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def load(df: DataFrame, staging_dir: str, table: str, mode: str = "append",

@@ -22,6 +22,7 @@ CASES = [
     (delivery.redeliver_failed, delivery.REDELIVER_FAILED_SQL),
     (delivery.delivery_run_summary, delivery.DELIVERY_RUN_SUMMARY_SQL),
     (delivery.delivered_not_stored, delivery.DELIVERED_NOT_STORED_SQL),
+    (delivery.outcome_summary, delivery.OUTCOME_SUMMARY_SQL),
     (store.latest_item_state, store.LATEST_ITEM_STATE_SQL),
     (store.item_version_history, store.ITEM_VERSION_HISTORY_SQL),
     (store.upsert_item_puts, store.UPSERT_ITEM_PUTS_SQL),
