@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custrelay.functions.text import col_
 
-CANONICAL_UUID_V4 = "^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+CANONICAL_UUID_V4 = "^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\\z"
 
 
 def random_uuid() -> Column:

@@ -33,7 +33,7 @@ def is_blank(c) -> Column:
 def is_padded(c) -> Column:
     """Text with visible content that starts or ends with white space."""
     c = col_(c)
-    return (trim_ws(c) != F.lit("")) & c.rlike(f"^{_WS_CLASS}|{_WS_CLASS}$")
+    return (trim_ws(c) != F.lit("")) & c.rlike(f"^{_WS_CLASS}|{_WS_CLASS}\\z")
 
 
 def has_non_ascii(c) -> Column:

@@ -100,14 +100,53 @@ def duplicate_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.duplicate_sends(attempts_table(spark, tables_dir))
 
 
+# Rows sent two or more times in one run, with their distinct statuses.
+DUPLICATE_SENDS_SQL = """
+SELECT run_id, export_row, count(*) AS sends,
+       coalesce(list_sort(list(DISTINCT http_status) FILTER (WHERE http_status IS NOT NULL)), []) AS statuses
+FROM delivery_attempts GROUP BY run_id, export_row HAVING count(*) >= 2
+"""
+
+_RUN_OUTCOMES_SQL = """
+  SELECT export_row, run_id,
+         coalesce(arg_max_null(http_status, (attempted_at, attempt_id)) BETWEEN 100 AND 399, false) AS ok
+  FROM delivery_attempts GROUP BY export_row, run_id
+"""
+
+
 def run_outcome_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.run_outcome_changes(attempts_table(spark, tables_dir))
 
 
+# Outcome changes between consecutive attempted runs of each row.
+RUN_OUTCOME_CHANGES_SQL = f"""
+WITH o AS ({_RUN_OUTCOMES_SQL}),
+w AS (SELECT export_row, run_id, ok,
+             lag(run_id) OVER (PARTITION BY export_row ORDER BY run_id) AS from_run,
+             lag(ok) OVER (PARTITION BY export_row ORDER BY run_id) AS prev_ok
+      FROM o)
+SELECT export_row, from_run, run_id AS to_run,
+       CASE WHEN prev_ok THEN 'success' ELSE 'failed' END AS from_status,
+       CASE WHEN ok THEN 'success' ELSE 'failed' END AS to_status
+FROM w WHERE from_run IS NOT NULL AND prev_ok <> ok
+"""
+
+
 def retry_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.retry_recovery(attempts_table(spark, tables_dir))
 
 
+# Failed rows retried in a later run and how many succeeded in their next run.
+RETRY_RECOVERY_RATE_SQL = f"""
+WITH o AS ({_RUN_OUTCOMES_SQL}),
+w AS (SELECT run_id, ok, lead(ok) OVER (PARTITION BY export_row ORDER BY run_id) AS next_ok FROM o),
+c AS (SELECT run_id, count(*) FILTER (WHERE NOT ok AND next_ok IS NOT NULL) AS retried,
+             count(*) FILTER (WHERE NOT ok AND next_ok) AS recovered
+      FROM w GROUP BY run_id)
+SELECT run_id, retried, recovered, CASE WHEN retried > 0 THEN recovered / retried END AS rate FROM c
+"""
+
+
 def attempts_per_row_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports = read_table(spark, tables_dir, "profile_exports")
     return D.attempts_histogram(exports, attempts_table(spark, tables_dir))

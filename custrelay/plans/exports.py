@@ -80,7 +80,7 @@ def zipcode_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows whose zip code lost leading zeros, with the five-digit repair."""
     df = exports(spark, tables_dir).select("export_row", "zipcode")
     z = trim_ws("zipcode")
-    return df.filter(z.rlike("^[0-9]{1,4}$")).select(
+    return df.filter(z.rlike("^[0-9]{1,4}\\z")).select(
         "export_row", "zipcode", F.lpad(z, 5, "0").alias("repaired"))
 
 
@@ -102,8 +102,8 @@ def country_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # order ids by integer value, texts that are not integers last by code point
     ordered = F.array_sort(
         F.transform("_ids", lambda x: F.struct(
-            F.when(x.rlike("^-?[0-9]+$"), F.lit(0)).otherwise(F.lit(1)).alias("k"),
-            F.when(x.rlike("^-?[0-9]+$"), x.try_cast("decimal(38,0)")).alias("n"),
+            F.when(x.rlike("^-?[0-9]+\\z"), F.lit(0)).otherwise(F.lit(1)).alias("k"),
+            F.when(x.rlike("^-?[0-9]+\\z"), x.try_cast("decimal(38,0)")).alias("n"),
             x.alias("t"))))
     return per.filter(F.size("_ids") >= 2).select(
         "country", F.transform(ordered, lambda s: s.getField("t")).alias("ids"), "files")

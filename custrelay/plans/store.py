@@ -104,6 +104,29 @@ def store_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.change_diff(_store(spark, tables_dir), _puts(spark, tables_dir))
 
 
+# insert / update / same per put-log id against the snapshot.
+STORE_CHANGE_DIFF_SQL = """
+WITH w AS (
+  SELECT id,
+         arg_max_null(firstname, (put_at, put_seq)) AS firstname,
+         arg_max_null(lastname, (put_at, put_seq)) AS lastname,
+         arg_max_null(email, (put_at, put_seq)) AS email,
+         arg_max_null(phone, (put_at, put_seq)) AS phone,
+         arg_max_null(city, (put_at, put_seq)) AS city,
+         arg_max_null(state, (put_at, put_seq)) AS state,
+         arg_max_null(country, (put_at, put_seq)) AS country,
+         arg_max_null(zipcode, (put_at, put_seq)) AS zipcode
+  FROM item_puts GROUP BY id),
+d AS (
+  SELECT w.id, s.id IS NOT NULL AS in_store,
+         list_filter([CASE WHEN w.firstname IS DISTINCT FROM s.firstname THEN 'firstname' END, CASE WHEN w.lastname IS DISTINCT FROM s.lastname THEN 'lastname' END, CASE WHEN w.email IS DISTINCT FROM s.email THEN 'email' END, CASE WHEN w.phone IS DISTINCT FROM s.phone THEN 'phone' END, CASE WHEN w.city IS DISTINCT FROM s.city THEN 'city' END, CASE WHEN w.state IS DISTINCT FROM s.state THEN 'state' END, CASE WHEN w.country IS DISTINCT FROM s.country THEN 'country' END, CASE WHEN w.zipcode IS DISTINCT FROM s.zipcode THEN 'zipcode' END], lambda x: x IS NOT NULL) AS diffs
+  FROM w LEFT JOIN stored_customers s USING (id))
+SELECT id, CASE WHEN NOT in_store THEN 'insert' WHEN len(diffs) > 0 THEN 'update' ELSE 'same' END AS change_type,
+       CASE WHEN in_store THEN diffs END AS changed_fields
+FROM d
+"""
+
+
 def most_updated_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k ids the put log changes most often."""
     g = _puts(spark, tables_dir).groupBy("id").agg(F.count(F.lit(1)).alias("puts"),

@@ -123,3 +123,64 @@ def test_ingest_job_laws(spark, sf0001):
     ids_in_replies = {json.loads(b)["item"]["id"] for b in replies[replies.statusCode == 200].body}
     assert ids_in_replies == set(accepted.id)
     assert (outcomes.status_code == outcomes.accepted.map({True: 200, False: 400})).all()
+
+
+FIELDS = ["firstname", "lastname", "email", "phone", "city", "state", "country", "zipcode"]
+
+
+def _python_requests(tables):
+    log = pd.read_parquet(f"{tables}/ingest_requests.parquet").drop_duplicates("request_id")
+    out = {}
+    for rid, body in zip(log.request_id, log.body):
+        out[int(rid)] = (python_reason(body), json.loads(body) if python_reason(body) is None else None)
+    return out
+
+
+def _json_type(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "object" if isinstance(v, dict) else "array"
+
+
+def _same_text(got, value):
+    if isinstance(value, (dict, list)):
+        return got is not None and json.loads(got) == value
+    if isinstance(value, bool):
+        return got == ("true" if value else "false")
+    if isinstance(value, (int, float)):
+        return got is not None and float(got) == float(value)
+    return got == value
+
+
+def test_request_log_against_python_json(spark, sf001, odd):
+    for tables in (sf001, odd):
+        ref = _python_requests(tables)
+        reasons = {r.request_id: r.reason for r in intake_jobs.validate_request_bodies(spark, tables).collect()}
+        assert reasons == {k: v[0] for k, v in ref.items()}
+        norm = {r.request_id: r for r in intake_jobs.normalize_bodies(spark, tables).collect()}
+        accepted = {k: v[1] for k, v in ref.items() if v[0] is None}
+        assert set(norm) == set(accepted)
+        for rid, obj in accepted.items():
+            row = norm[rid]
+            for f in FIELDS:
+                got = getattr(row, f)
+                if f not in obj:
+                    assert got == "" and f in row.absent_fields
+                elif obj[f] is None:
+                    assert got is None
+                else:
+                    assert _same_text(got, obj[f]), (rid, f, got, obj[f])
+        keys = {(r.request_id, r.key): (r.value_type, r.value_text)
+                for r in intake_jobs.parse_body_keys(spark, tables).collect()}
+        want = {(rid, k): v for rid, obj in accepted.items() for k, v in obj.items()}
+        assert set(keys) == set(want)
+        for key, value in want.items():
+            vtype, text = keys[key]
+            assert vtype == _json_type(value)
+            assert (text is None) if value is None else _same_text(text, value)

@@ -17,6 +17,9 @@ CASES = [
     (delivery.failure_breakdown, delivery.FAILURE_BREAKDOWN_SQL),
     (delivery.hourly_success_rate, delivery.HOURLY_SUCCESS_RATE_SQL),
     (delivery.latency_percentiles_exact, delivery.LATENCY_PERCENTILES_EXACT_SQL),
+    (delivery.duplicate_sends, delivery.DUPLICATE_SENDS_SQL),
+    (delivery.run_outcome_changes, delivery.RUN_OUTCOME_CHANGES_SQL),
+    (delivery.retry_recovery_rate, delivery.RETRY_RECOVERY_RATE_SQL),
     (delivery.attempts_per_row_histogram, delivery.ATTEMPTS_PER_ROW_HISTOGRAM_SQL),
     (delivery.slowest_attempts, delivery.SLOWEST_ATTEMPTS_SQL),
     (delivery.redeliver_failed, delivery.REDELIVER_FAILED_SQL),
@@ -27,6 +30,7 @@ CASES = [
     (store.item_version_history, store.ITEM_VERSION_HISTORY_SQL),
     (store.upsert_item_puts, store.UPSERT_ITEM_PUTS_SQL),
     (store.store_as_of, store.STORE_AS_OF_SQL),
+    (store.store_change_diff, store.STORE_CHANGE_DIFF_SQL),
     (store.most_updated_items, store.MOST_UPDATED_ITEMS_SQL),
     (store.load_warehouse, store.LOAD_WAREHOUSE_SQL),
     (store.incremental_warehouse_load, store.INCREMENTAL_WAREHOUSE_LOAD_SQL),
