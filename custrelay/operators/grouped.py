@@ -10,9 +10,9 @@ helpers here avoid both:
   row limit inside each map task before the shuffle, so a hot group sends at
   most k rows per task.
 * ``sequence_within_key`` numbers the rows of each key in order and finds
-  each row's successor; it range-partitions on ``(key, order...)`` so a hot
-  key is spread over many partitions, and stitches partition boundaries
-  together with a table of at most two rows per partition.
+  each row's successor; a key with very many rows is cut into contiguous
+  slices that are numbered in parallel and stitched together with a small
+  per-slice table.
 """
 
 from __future__ import annotations
@@ -90,40 +90,57 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_BUCKETS = 64
+
+
 def sequence_within_key(df: DataFrame, key: str, order_cols: list[str], next_of: str,
                         seq_col: str = "seq", next_col: str = "next_value",
-                        n_partitions: int | None = None) -> DataFrame:
+                        hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Number rows 1.. within ``key`` by ``order_cols`` and attach the next row's ``next_of``.
 
-    ``order_cols`` must make the order within a key total.  Rows are
-    range-partitioned on ``(key, *order_cols)``, so one key may span many
-    partitions; the sequence is computed per (partition, key) and corrected
-    by the counts of the same key in earlier partitions.
+    ``order_cols`` must make the order within a key total, and its first
+    column must be numeric, a date or a timestamp.  Keys with at most
+    ``hot_rows`` rows are numbered by a window over the key.  A key with more
+    rows is cut into up to ``buckets`` contiguous slices at approximate
+    quantiles of the first order column (equal values never straddle two
+    slices); slices are numbered in parallel and shifted by the row counts of
+    the slices before them, and a slice's last row takes its successor from
+    the next slice.  The per-slice table has at most ``buckets`` rows per hot
+    key and there are at most ``rows / hot_rows`` hot keys, so it is
+    broadcast.
     """
-    spark_order = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = cut_lineage(df.repartitionByRange(_n_partitions(df, n_partitions), *spark_order)
-                         .withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    local = (ranged.withColumn("_lseq", F.row_number().over(w))
+    split_col = order_cols[0]
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = cut_lineage(counts.filter(F.col("_n") > hot_rows).select(key))
+    n_hot = hot.count()
+    if n_hot == 0:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(seq_col, F.row_number().over(w)).withColumn(next_col, F.lead(next_of).over(w))
+
+    quantiles = [i / buckets for i in range(1, buckets)]
+    splits = join_checked(df, hot, key, small_rows=n_hot).groupBy(key).agg(
+        F.array_distinct(F.percentile_approx(split_col, quantiles, 10_000)).alias("_splits"))
+    # fixed once: both uses below must cut every hot key at the same points
+    splits = cut_lineage(splits)
+    sliced = join_checked(df, splits, key, "left", small_rows=n_hot,
+                          max_broadcast_rows=DEFAULT_BROADCAST_ROWS // buckets).withColumn(
+        "_b", F.coalesce(F.size(F.filter("_splits", lambda x: x < F.col(split_col))), F.lit(0)))
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    local = (sliced.withColumn("_lseq", F.row_number().over(w))
              .withColumn("_lnext", F.lead(next_of).over(w))
              .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
 
-    # Keys at partition edges: the first and last key of every partition.
-    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    edge_rows = ranged.join(F.broadcast(edges), "_pid") \
-        .filter((F.col(key) == F.col("_first")) | (F.col(key) == F.col("_last")) |
-                (F.col(key).isNull() & (F.col("_first").isNull() | F.col("_last").isNull())))
     first_next = F.min(F.struct(*[F.col(c) for c in order_cols], F.col(next_of).alias("_v")))
-    edge_stats = edge_rows.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"),
-                                                    first_next.getField("_v").alias("_first_v"))
-    wk = Window.partitionBy(key).orderBy("_pid")
-    fix = (edge_stats
-           .withColumn("_offset", F.coalesce(
-               F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    stats = sliced.filter(F.col("_splits").isNotNull()).groupBy(key, "_b").agg(
+        F.count(F.lit(1)).alias("_c"), first_next.getField("_v").alias("_first_v"))
+    wk = Window.partitionBy(key).orderBy("_b")
+    fix = (stats.withColumn("_offset", F.coalesce(
+               F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
            .withColumn("_carry_next", F.lead("_first_v").over(wk))
-           .select("_pid", key, "_offset", "_carry_next"))
-    out = local.join(F.broadcast(fix), on=["_pid", key], how="left")
-    # null-safe key join for a NULL key
+           .select(key, "_b", "_offset", "_carry_next"))
+    out = join_checked(local, fix, [key, "_b"], "left", small_rows=n_hot * buckets)
     out = out.withColumn(seq_col, (F.col("_lseq") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
     out = out.withColumn(next_col, F.when(F.col("_is_last"), F.col("_carry_next")).otherwise(F.col("_lnext")))
-    return out.drop("_pid", "_lseq", "_lnext", "_is_last", "_offset", "_carry_next")
+    return out.drop("_splits", "_b", "_lseq", "_lnext", "_is_last", "_offset", "_carry_next")

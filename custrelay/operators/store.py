@@ -41,15 +41,16 @@ def apply_puts(store: DataFrame, puts: DataFrame, as_of: Column | None = None) -
     return upsert(store.select(*STORE_COLUMNS), items).select(*STORE_COLUMNS)
 
 
-def version_history(puts: DataFrame) -> DataFrame:
+def version_history(puts: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """One row per put with its version number and validity interval.
 
-    Versions are numbered per id by (put_at, put_seq).  The numbering uses a
-    range-partitioned scan, so an id with a very large share of the puts is
-    split over many tasks instead of one.
+    Versions are numbered per id by (put_at, put_seq).  An id with more than
+    ``hot_rows`` puts is numbered in parallel slices, so an id with a very
+    large share of the puts is spread over many tasks instead of one.
     """
+    extra = {} if hot_rows is None else {"hot_rows": hot_rows}
     seq = sequence_within_key(puts, "id", ["put_at", "put_seq"], "put_at",
-                              seq_col="version", next_col="valid_to")
+                              seq_col="version", next_col="valid_to", **extra)
     return seq.select("put_seq", "id", "version", *PROFILE_FIELDS,
                       F.col("put_at").alias("valid_from"), "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))

@@ -30,7 +30,7 @@ def test_sequence_within_key_with_hot_key(spark):
             seq += 1
             rows.append((key, rng.randint(0, 50), seq))  # repeated times on purpose
     df = spark.createDataFrame(rows, "id string, t int, s long")
-    got = sequence_within_key(df, "id", ["t", "s"], "t", n_partitions=16).toPandas()
+    got = sequence_within_key(df, "id", ["t", "s"], "t", hot_rows=100, buckets=8).toPandas()
     # brute force
     exp = {}
     for key in {r[0] for r in rows}:
@@ -39,6 +39,8 @@ def test_sequence_within_key_with_hot_key(spark):
             nxt = ordered[i + 1][1] if i + 1 < len(ordered) else None
             exp[r[2]] = (i + 1, nxt)
     assert len(got) == len(rows)
+    plain = sequence_within_key(df, "id", ["t", "s"], "t").toPandas()
+    assert sorted(map(tuple, plain[["s", "seq"]].values)) == sorted(map(tuple, got[["s", "seq"]].values))
     for r in got.itertuples():
         want = exp[r.s]
         assert r.seq == want[0]
