@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,10 +248,6 @@ WHERE l.s BETWEEN 100 AND 399
 """
 
 
-def ledger_csv_dir(work: str) -> str:
-    return os.path.join(work, "ledger")
-
-
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: successful, failed and all delivery attempts; (0, 0, 0) over no attempts."""
     attempts = attempts_table(spark, tables_dir)
