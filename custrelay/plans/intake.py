@@ -177,9 +177,13 @@ def ingest_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The endpoint's reply for every logged request."""
-    paths = ingest_bodies_job(spark, tables_dir)
-    return spark.read.parquet(paths["replies"])
+    """The endpoint's reply for every logged request.
+
+    The outcomes (with their new ids) are written once and the replies are
+    built from that table, so every read of the replies shows the same ids.
+    """
+    outcomes_dir = ingest_outcomes_table(spark, tables_dir)
+    return intake.acknowledgements(spark.read.parquet(outcomes_dir))
 
 
 def request_item_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

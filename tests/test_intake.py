@@ -184,3 +184,19 @@ def test_request_log_against_python_json(spark, sf001, odd):
             vtype, text = keys[key]
             assert vtype == _json_type(value)
             assert (text is None) if value is None else _same_text(text, value)
+
+
+def test_acknowledgements_on_log(spark, sf0001):
+    replies = intake_jobs.build_acknowledgements(spark, sf0001).toPandas()
+    reasons = {r.request_id: r.reason for r in intake_jobs.validate_request_bodies(spark, sf0001).collect()}
+    assert set(replies.request_id) == set(reasons)
+    ids = []
+    for r in replies.itertuples():
+        body = json.loads(r.body)
+        if reasons[r.request_id] is None:
+            assert r.statusCode == 200 and body["message"] == "Customer created"
+            ids.append(body["item"]["id"])
+            assert uuid.UUID(ids[-1]).version == 4 and str(uuid.UUID(ids[-1])) == ids[-1]
+        else:
+            assert r.statusCode == 400 and body["message"] and "item" not in body
+    assert len(ids) == len(set(ids))
