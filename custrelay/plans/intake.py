@@ -195,3 +195,25 @@ def request_item_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = reasons.join(items, "request_id", "full_outer")
     return joined.select("request_id", F.coalesce("in_log", F.lit(False)).alias("in_log"), "accepted",
                          F.coalesce("items", F.lit(0)).cast("long").alias("items"))
+
+
+def intake_store_lag(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Seconds from a request's receipt to the write of its store item, per UTC day of receipt.
+
+    Items are matched to their request by ``request_id`` (copies of a
+    request count once; items of unlogged requests and items without a
+    write time are left out).  Per day: the number of items, approximate
+    median and 95th percentile of the lag (rank error at most 1/accuracy of
+    the day's items), and the exact maximum.
+    """
+    requests = intake.one_per_request(requests_log(spark, tables_dir), ["request_id", "received_at"])
+    items = read_table(spark, tables_dir, "stored_customers").filter(
+        F.col("request_id").isNotNull() & F.col("written_at").isNotNull()).select("request_id", "written_at")
+    joined = items.join(requests, "request_id")
+    lag = (F.unix_micros("written_at") - F.unix_micros("received_at")) / F.lit(1e6)
+    per_day = joined.select(F.to_date("received_at").alias("day"), lag.alias("lag_seconds")) \
+        .groupBy("day").agg(F.count(F.lit(1)).alias("items"),
+                            F.percentile_approx("lag_seconds", [0.5, 0.95], accuracy).alias("_p"),
+                            F.max("lag_seconds").alias("max_seconds"))
+    return per_day.select("day", "items", F.col("_p")[0].alias("p50_seconds"),
+                          F.col("_p")[1].alias("p95_seconds"), "max_seconds")

@@ -200,3 +200,22 @@ def test_acknowledgements_on_log(spark, sf0001):
         else:
             assert r.statusCode == 400 and body["message"] and "item" not in body
     assert len(ids) == len(set(ids))
+
+
+def test_intake_store_lag_against_exact(spark, sf001):
+    import numpy as np
+    got = intake_jobs.intake_store_lag(spark, sf001).toPandas().set_index("day")
+    log = pd.read_parquet(f"{sf001}/ingest_requests.parquet").drop_duplicates("request_id")
+    items = pd.read_parquet(f"{sf001}/stored_customers.parquet").dropna(subset=["request_id", "written_at"])
+    j = items.merge(log[["request_id", "received_at"]], on="request_id")
+    j["lag"] = (j.written_at - j.received_at).dt.total_seconds()
+    j["day"] = j.received_at.dt.tz_convert("UTC").dt.date if j.received_at.dt.tz is not None else j.received_at.dt.date
+    assert len(got) == j.day.nunique()
+    for day, g in j.groupby("day"):
+        row = got.loc[day]
+        vals = np.sort(g.lag.to_numpy())
+        n = len(vals)
+        assert row["items"] == n and abs(row["max_seconds"] - vals[-1]) < 1e-6
+        for q, p in ((0.5, row["p50_seconds"]), (0.95, row["p95_seconds"])):
+            below, at_most = (vals < p - 1e-9).sum(), (vals <= p + 1e-9).sum()
+            assert below <= q * n + 0.01 * n + 1 and at_most >= q * n - 0.01 * n - 1
