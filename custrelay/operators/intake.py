@@ -52,20 +52,29 @@ def classify_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 _REASON_CODES = ("null_body", "not_json", "not_object")
 
 
-def request_reasons(log: DataFrame) -> DataFrame:
-    """``(request_id, accepted, reason)`` for each request.
+def _reason_code(reason):
+    """0 for accepted, else the 1-based position of the reason in ``_REASON_CODES``."""
+    return F.coalesce(F.array_position(F.array(*[F.lit(r) for r in _REASON_CODES]), reason), F.lit(0)).cast("int")
 
-    Bodies are classified where they are read; only ``(request_id, code)``,
-    two fixed-width values, crosses the shuffle that removes copies, so the
-    de-duplication is a hash aggregate.
+
+def _reason_of(code):
+    return F.when(code > 0, F.element_at(F.array(*[F.lit(r) for r in _REASON_CODES]), code))
+
+
+def request_reasons(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(request_id, *keep, accepted, reason)`` for each request.
+
+    Bodies are classified where they are read; only the request id, the
+    ``keep`` columns (equal on all copies of a request) and a small integer
+    code cross the shuffle that removes copies, so the de-duplication is a
+    hash aggregate.
     """
-    classified = classify_bodies(log.select("request_id", "body"))
-    code = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in _REASON_CODES]), F.col("reason")),
-                      F.lit(0)).cast("int")
-    per_request = classified.select("request_id", code.alias("_code")).groupBy("request_id") \
-        .agg(F.max("_code").alias("_code"))
-    reason = F.when(F.col("_code") > 0, F.element_at(F.array(*[F.lit(r) for r in _REASON_CODES]), F.col("_code")))
-    return per_request.select("request_id", (F.col("_code") == 0).alias("accepted"), reason.alias("reason"))
+    keep = list(keep or [])
+    classified = classify_bodies(log.select("request_id", *keep, "body"))
+    per_request = classified.select("request_id", *keep, _reason_code(F.col("reason")).alias("_code")) \
+        .groupBy("request_id", *keep).agg(F.max("_code").alias("_code"))
+    return per_request.select("request_id", *keep, (F.col("_code") == 0).alias("accepted"),
+                              _reason_of(F.col("_code")).alias("reason"))
 
 
 def normalized_columns(value: str = "_value", fields=PROFILE_FIELDS) -> list[Column]:

@@ -28,10 +28,9 @@ def validate_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def body_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected requests per UTC day and source, by rejection reason."""
-    log = requests_log(spark, tables_dir)
-    classified = intake.classify_bodies(log.select("request_id", "received_at", "source", "body"))
-    per_request = intake.one_per_request(
-        classified.select("request_id", F.to_date("received_at").alias("day"), "source", "reason"))
+    log = requests_log(spark, tables_dir).select(
+        "request_id", F.to_date("received_at").alias("day"), "source", "body")
+    per_request = intake.request_reasons(log, ["day", "source"])
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))

@@ -219,3 +219,18 @@ def test_intake_store_lag_against_exact(spark, sf001):
         for q, p in ((0.5, row["p50_seconds"]), (0.95, row["p95_seconds"])):
             below, at_most = (vals < p - 1e-9).sum(), (vals <= p + 1e-9).sum()
             assert below <= q * n + 0.01 * n + 1 and at_most >= q * n - 0.01 * n - 1
+
+
+def test_rejection_report_against_python(spark, sf001, odd):
+    for tables in (sf001, odd):
+        got = intake_jobs.body_rejection_report(spark, tables).toPandas().set_index(["day", "source"])
+        log = pd.read_parquet(f"{tables}/ingest_requests.parquet").drop_duplicates("request_id")
+        log["r"] = log.body.map(lambda b: python_reason(b) or "accepted")
+        log["day"] = log.received_at.dt.tz_convert("UTC").dt.date if log.received_at.dt.tz is not None \
+            else log.received_at.dt.date
+        want = log.groupby(["day", "source", "r"]).size().unstack(fill_value=0)
+        assert len(got) == len(want)
+        for key in want.index:
+            for col in ("accepted", "null_body", "not_json", "not_object"):
+                assert got.loc[key, col] == want.loc[key].get(col, 0)
+        assert (got.requests == got[["accepted", "null_body", "not_json", "not_object"]].sum(axis=1)).all()
