@@ -109,6 +109,22 @@ def country_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "country", F.transform(ordered, lambda s: s.getField("t")).alias("ids"), "files")
 
 
+# Countries with two or more distinct id texts: integers by value first, other texts after.
+COUNTRY_ID_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT country, country_id FROM profile_exports
+           WHERE country IS NOT NULL AND country_id IS NOT NULL),
+f AS (SELECT country, count(DISTINCT export_file) AS files FROM profile_exports
+      WHERE country IS NOT NULL AND country_id IS NOT NULL GROUP BY country)
+SELECT d.country,
+       list(d.country_id ORDER BY CASE WHEN regexp_full_match(d.country_id, '-?[0-9]+') THEN 0 ELSE 1 END,
+            CASE WHEN regexp_full_match(d.country_id, '-?[0-9]+') THEN TRY_CAST(d.country_id AS DECIMAL(38, 0)) END,
+            d.country_id) AS ids,
+       any_value(f.files) AS files
+FROM d JOIN f USING (country)
+GROUP BY d.country HAVING count(*) >= 2
+"""
+
+
 def profile_payload_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON payload the delivery job sends for each export row."""
     df = exports(spark, tables_dir)
