@@ -55,7 +55,7 @@ def export_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_quality(exports(spark, tables_dir), list(EXPORT_TEXT_COLUMNS))
 
 
-def _field_quality_sql(table: str, fields) -> str:
+def field_quality_sql(table: str, fields) -> str:
     long = " UNION ALL ".join(f"SELECT '{f}' AS field, CAST({f} AS VARCHAR) AS value FROM {table}" for f in fields)
     return f"""
 SELECT field,
@@ -73,7 +73,7 @@ GROUP BY field
 
 
 # Per-column completeness and cleanliness counts of the exports.
-EXPORT_FIELD_QUALITY_SQL = _field_quality_sql("profile_exports", EXPORT_TEXT_COLUMNS)
+EXPORT_FIELD_QUALITY_SQL = field_quality_sql("profile_exports", EXPORT_TEXT_COLUMNS)
 
 
 def zipcode_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
