@@ -89,12 +89,41 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     return spark.read.option("basePath", folder).parquet(folder)
 
 
-def read_changelog(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """Latest row per key of a changelog sink (row of the greatest batch id)."""
-    rows = read_batches(spark, folder)
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = F.max(F.struct(F.col("batch_id").alias("_b"), *[F.col(c).alias(c) for c in others]))
-    return rows.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in others])
+    return rows.groupBy(*keys).agg(latest.alias("_l")).select(
+        *keys, F.col("_l._b").alias("batch_id"), *[F.col(f"_l.{c}").alias(c) for c in others])
+
+
+def read_changelog(spark: SparkSession, folder: str, keys: list[str], snapshot_dir: str | None = None) -> DataFrame:
+    """Latest row per key of a changelog sink (row of the greatest batch id).
+
+    With ``snapshot_dir`` (written by ``compact_changelog``) only the batch
+    folders after the snapshot are read; partition pruning on ``batch_id``
+    skips the older ones.
+    """
+    rows = read_batches(spark, folder)
+    if snapshot_dir is not None:
+        snapshot = spark.read.parquet(snapshot_dir)
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            rows = snapshot.unionByName(rows.filter(F.col("batch_id") > F.lit(upto)))
+    return _latest(rows, keys).drop("batch_id")
+
+
+def compact_changelog(spark: SparkSession, folder: str, keys: list[str], snapshot_dir: str) -> None:
+    """Write the latest row per key of every batch so far to a new snapshot folder.
+
+    The batch folders stay as they are; readers that pass the snapshot read
+    only the batches written after it.
+    """
+    rows = read_batches(spark, folder)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    latest = _latest(rows.filter(F.col("batch_id") <= F.lit(upto)), keys)
+    latest.write.mode("errorifexists").parquet(snapshot_dir)
 
 
 def changelog_sink(folder: str):
