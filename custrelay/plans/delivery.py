@@ -217,19 +217,25 @@ def delivery_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return ledger
 
 
+def profile_digest(cols=PROFILE_FIELDS) -> F.Column:
+    """SHA-256 of the JSON object of the profile fields (NULL kept as null, so '' differs from NULL)."""
+    return F.sha2(record_json(list(cols)), 256)
+
+
 def delivered_not_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For rows whose last attempt succeeded: does an item with the same eight fields exist?"""
+    """For rows whose last attempt succeeded: does an item with the same eight fields exist?
+
+    Profiles are compared by a SHA-256 digest of their eight fields, so only
+    the digest of each stored item (de-duplicated in every task first)
+    crosses the shuffle, not the field texts.
+    """
     exports = read_table(spark, tables_dir, "profile_exports")
     last = D.last_attempts(attempts_table(spark, tables_dir), ["export_row"], ["http_status"])
     ok_rows = last.filter(succeeded("http_status")).select("export_row") \
-        .join(exports.select("export_row", *PROFILE_FIELDS), "export_row")
-    stored = read_table(spark, tables_dir, "stored_customers").select(
-        *[F.col(f).alias(f"_s_{f}") for f in PROFILE_FIELDS]).distinct().withColumn("_hit", F.lit(True))
-    cond = None
-    for f in PROFILE_FIELDS:
-        c = F.col(f).eqNullSafe(F.col(f"_s_{f}"))
-        cond = c if cond is None else cond & c
-    joined = ok_rows.join(stored, cond, "left")
+        .join(exports.select("export_row", profile_digest().alias("_d")), "export_row")
+    stored = read_table(spark, tables_dir, "stored_customers") \
+        .select(profile_digest().alias("_d")).distinct().withColumn("_hit", F.lit(True))
+    joined = ok_rows.join(stored, "_d", "left")
     return joined.select("export_row", F.coalesce("_hit", F.lit(False)).alias("stored"))
 
 
