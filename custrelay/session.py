@@ -9,14 +9,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
-# (coalescing and skew-join splitting), and JSON objects whose repeated keys
-# keep their last value.
+# (coalescing and skew-join splitting), JSON objects whose repeated keys keep
+# their last value, and removal by Spark of checkpoint files that no
+# DataFrame refers to any more (iterative jobs checkpoint every round).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
