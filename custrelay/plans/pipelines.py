@@ -44,9 +44,16 @@ def generate_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str, n:
     return back.withColumn("country_id", F.col("country_id").cast("int"))
 
 
+def profiles_to_make(spark: SparkSession, tables_dir: str) -> int:
+    """As many profiles as the export table holds, and at least the 50,000 default."""
+    return max(DEFAULT_PROFILES, read_table(spark, tables_dir, "profile_exports").count())
+
+
 def generate_profiles_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """50,000 profiles with seed 0, written to a fresh folder."""
-    return generate_profiles_job(spark, tables_dir, scratch_path(spark, "profiles"))
+    """Profiles with seed 0, as many as the export table holds (at least 50,000), in a fresh folder."""
+    apply_job_conf(spark)
+    return generate_profiles_job(spark, tables_dir, scratch_path(spark, "profiles"),
+                                 n=profiles_to_make(spark, tables_dir))
 
 
 def csv_roundtrip(df: DataFrame, out_dir: str) -> DataFrame:
