@@ -161,7 +161,7 @@ def ingest_bodies_job(spark: SparkSession, tables_dir: str, store_dir: str | Non
     written_at = F.current_timestamp()
     items = intake.stored_items(outcomes, written_at)
     new_store = os.path.join(work, "store")
-    put_items(spark, items, new_store, base_dir=store_dir)
+    put_items(spark, items, new_store, base_dir=store_dir, unique_ids=True)
     quarantine = os.path.join(work, "quarantine")
     intake.quarantine_rows(outcomes, requests_log(spark, tables_dir)).write.mode("errorifexists").parquet(quarantine)
     replies = os.path.join(work, "replies")

@@ -173,7 +173,8 @@ def ingest_received(spark: SparkSession, received: DataFrame, work_dir: str,
     outcomes_dir = os.path.join(work_dir, "outcomes")
     intake.ingest_outcomes(received).write.mode("errorifexists").parquet(outcomes_dir)
     outcomes = spark.read.parquet(outcomes_dir)
-    store = put_items(spark, intake.stored_items(outcomes), os.path.join(work_dir, "store"), base_dir=store_dir)
+    store = put_items(spark, intake.stored_items(outcomes), os.path.join(work_dir, "store"), base_dir=store_dir,
+                      unique_ids=True)
     intake.acknowledgements(outcomes).write.mode("errorifexists").parquet(os.path.join(work_dir, "replies"))
     return {"outcomes": outcomes_dir, "store": store}
 

@@ -47,12 +47,14 @@ def upsert(base: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def put_items(spark: SparkSession, items: DataFrame, out_dir: str, base_dir: str | None = None,
-              order_cols: list[str] | None = None) -> str:
+              order_cols: list[str] | None = None, unique_ids: bool = False) -> str:
     """Write a new store version: ``base_dir``'s items with ``items`` put into it.
 
-    Repeated ids in ``items`` keep the last by ``order_cols``.  Returns ``out_dir``.
+    Repeated ids in ``items`` keep the last by ``order_cols``; with
+    ``unique_ids`` (for example freshly generated UUIDs) that step and its
+    shuffle are skipped.  Returns ``out_dir``.
     """
-    new = latest_per_id(items, order_cols)
+    new = items if unique_ids else latest_per_id(items, order_cols)
     if base_dir is None:
         result = new
     else:
