@@ -213,7 +213,7 @@ SELECT * FROM stored_customers WHERE written_at > TIMESTAMPTZ '2026-06-01 00:00:
 
 def dedupe_warehouse_table(spark: SparkSession, table: DataFrame, new_dir: str) -> DataFrame:
     """Replace a warehouse table's contents by its distinct rows (written to ``new_dir``)."""
-    warehouse.replace_contents(spark, S.exact_distinct_rows(table), "", new_dir)
+    warehouse.replace_contents(S.exact_distinct_rows(table), new_dir)
     return spark.read.parquet(new_dir)
 
 

@@ -46,11 +46,11 @@ def read_table_dir(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-def replace_contents(spark: SparkSession, df: DataFrame, table_dir: str, new_dir: str) -> str:
-    """Write ``df`` as the new contents of a table held in a folder.
+def replace_contents(df: DataFrame, new_dir: str) -> str:
+    """Write ``df`` as the new contents of a folder-held table, as a new version.
 
-    The result goes to ``new_dir`` (a new version) so the old contents stay
-    readable until the caller switches over; returns ``new_dir``.
+    The rows go to ``new_dir``; the old version stays readable until the
+    caller switches readers over.  Returns ``new_dir``.
     """
     df.write.mode("errorifexists").parquet(new_dir)
     return new_dir
