@@ -124,12 +124,15 @@ def assign_ids(df: DataFrame, id_col: str = "id", when: Column | None = None) ->
     return df.withColumn(id_col, uid if when is None else F.when(when, uid))
 
 
-def ingest_outcomes(log: DataFrame) -> DataFrame:
+def ingest_outcomes(log: DataFrame, one_row_per_request: bool = False) -> DataFrame:
     """Per request: acceptance, status code, reason, new id and normalized fields.
 
-    Rejected requests get status 400, a reason and NULL id and fields.
+    Rejected requests get status 400, a reason and NULL id and fields.  Pass
+    ``one_row_per_request`` when copies are already removed (as in the
+    streaming intake) to skip that shuffle.
     """
-    reqs = classify_bodies(one_per_request(log, ["request_id", "body"]))
+    requests = log.select("request_id", "body")
+    reqs = classify_bodies(requests if one_row_per_request else one_per_request(requests))
     fields = [F.when(F.col("accepted"), c).alias(c_name)
               for c, c_name in zip(normalized_columns(), PROFILE_FIELDS)]
     out = reqs.select(
