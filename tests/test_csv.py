@@ -10,6 +10,8 @@ ROWS = [
     ("2", "", "  a  ", "\ttabbed\t"),
     ("3", None, "Åland ø é ł", None),
     ("4", "\\n", "comma,inside", '"quoted"'),
+    ("5", "cr\rinside", "crlf\r\ninside", " \r"),
+    ("6", "\\", "back\\slash\"", "\u2028sep"),
 ]
 
 
