@@ -37,4 +37,5 @@ def repeatable_uuid(seed, key) -> Column:
 
 
 def is_canonical_uuid_v4(c) -> Column:
+    """True for lower-case 8-4-4-4-12 text with version 4 and variant 8-b."""
     return col_(c).rlike(CANONICAL_UUID_V4)

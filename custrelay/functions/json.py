@@ -121,11 +121,13 @@ def field_text(obj, key: str) -> Column:
 
 
 def field_present(obj, key: str) -> Column:
+    """Whether ``obj`` has ``key`` (exact key; a JSON null counts as present)."""
     path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
     return F.try_variant_get(col_(obj), path, "variant").isNotNull()
 
 
 def field_variant(obj, key: str) -> Column:
+    """The value of ``obj[key]`` as a variant (SQL NULL when absent)."""
     path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
     return F.try_variant_get(col_(obj), path, "variant")
 

@@ -22,6 +22,7 @@ def succeeded(status) -> Column:
 
 
 def outcome_label(status) -> Column:
+    """'success' for HTTP 100-399, 'failed' otherwise (no answer included)."""
     return label(succeeded(status))
 
 

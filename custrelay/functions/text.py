@@ -16,6 +16,7 @@ _WS_CLASS = "[ \\t\\r\\n]"
 
 
 def col_(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -58,6 +59,7 @@ def ascii_digits(c) -> Column:
 
 
 def code_point_length(c) -> Column:
+    """Length of a text in code points."""
     return F.char_length(col_(c))
 
 

@@ -27,6 +27,7 @@ def summary_counts(df: DataFrame, ok_col: str = "ok") -> list:
 
 
 def with_outcome(attempts: DataFrame) -> DataFrame:
+    """Add ``ok``: whether the attempt succeeded (HTTP 100-399)."""
     return attempts.withColumn("ok", succeeded("http_status"))
 
 
@@ -81,6 +82,7 @@ def failure_breakdown(attempts: DataFrame) -> DataFrame:
 
 
 def hourly_success_rate(attempts: DataFrame) -> DataFrame:
+    """Attempts, successes and success rate per UTC hour."""
     a = with_outcome(attempts)
     g = a.groupBy(F.date_trunc("hour", "attempted_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("attempts"), _count_if(F.col("ok")).alias("successes"))
@@ -120,6 +122,7 @@ def approx_percentiles(attempts: DataFrame, qs=(0.5, 0.95, 0.99), accuracy: int
 
 
 def duplicate_sends(attempts: DataFrame) -> DataFrame:
+    """Rows sent two or more times in one run, with their distinct statuses."""
     g = attempts.groupBy("run_id", "export_row").agg(
         F.count(F.lit(1)).alias("sends"),
         F.array_sort(F.collect_set("http_status")).alias("statuses"))

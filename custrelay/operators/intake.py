@@ -83,6 +83,7 @@ def normalized_columns(value: str = "_value", fields=PROFILE_FIELDS) -> list[Col
 
 
 def absent_fields(value: str = "_value", fields=PROFILE_FIELDS) -> Column:
+    """The profile fields missing from a parsed object, in field order."""
     return F.filter(F.array(*[F.when(~field_present(value, f), F.lit(f)) for f in fields]),
                     lambda x: x.isNotNull())
 

@@ -38,6 +38,7 @@ def uniform(seed: int, tag: str) -> Column:
 
 
 def draw_index(seed: int, tag: str, size: int) -> Column:
+    """A uniform integer in [0, size) from the hash of (seed, row number, tag)."""
     return F.floor(uniform(seed, tag) * F.lit(size)).cast("long")
 
 

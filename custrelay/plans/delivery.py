@@ -14,6 +14,7 @@ from custrelay.sources.csv import write_csv
 
 
 def attempts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery attempts (``delivery_attempts``), with the session options the jobs need."""
     apply_job_conf(spark)
     return read_table(spark, tables_dir, "delivery_attempts")
 
@@ -57,6 +58,7 @@ FROM c WHERE error_class IS NOT NULL GROUP BY run_id, error_class
 
 
 def hourly_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, successes and success rate per UTC hour; repeated sends all count."""
     return D.hourly_success_rate(attempts_table(spark, tables_dir))
 
 
@@ -113,6 +115,7 @@ _RUN_OUTCOMES_SQL = """
 
 
 def run_outcome_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows whose outcome changed from one attempted run to the next."""
     return D.run_outcome_changes(attempts_table(spark, tables_dir))
 
 
@@ -131,6 +134,7 @@ FROM w WHERE from_run IS NOT NULL AND prev_ok <> ok
 
 
 def retry_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: failed rows retried later, how many succeeded in their next run, and the rate."""
     return D.retry_recovery(attempts_table(spark, tables_dir))
 
 
@@ -146,6 +150,7 @@ SELECT run_id, retried, recovered, CASE WHEN retried > 0 THEN recovered / retrie
 
 
 def attempts_per_row_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many export rows have each number of attempts, never-attempted rows included."""
     exports = read_table(spark, tables_dir, "profile_exports")
     return D.attempts_histogram(exports, attempts_table(spark, tables_dir))
 
@@ -160,6 +165,7 @@ GROUP BY 1
 
 
 def slowest_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty slowest attempts, ranked by elapsed time (then attempt id)."""
     return D.slowest(attempts_table(spark, tables_dir), 20)
 
 

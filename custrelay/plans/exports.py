@@ -20,6 +20,7 @@ EXPORT_TEXT_COLUMNS = PAYLOAD_FIELDS
 
 
 def exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported profile rows (``profile_exports``), with the session options the jobs need."""
     apply_job_conf(spark)
     return read_table(spark, tables_dir, "profile_exports")
 
@@ -56,6 +57,7 @@ def export_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_quality_sql(table: str, fields) -> str:
+    """DuckDB SQL computing the same per-column quality counts over ``table``."""
     long = " UNION ALL ".join(f"SELECT '{f}' AS field, CAST({f} AS VARCHAR) AS value FROM {table}" for f in fields)
     return f"""
 SELECT field,

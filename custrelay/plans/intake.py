@@ -17,6 +17,7 @@ from custrelay.sources.keyed import put_items
 
 
 def requests_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intake request log (``ingest_requests``), with the session options the jobs need."""
     apply_job_conf(spark)
     return read_table(spark, tables_dir, "ingest_requests")
 

@@ -54,6 +54,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet file of table ``name`` under ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

@@ -43,6 +43,7 @@ def load(df: DataFrame, staging_dir: str, table: str, mode: str = "append",
 
 
 def read_table_dir(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Read a warehouse table held in a folder."""
     return spark.read.parquet(table_dir)
 
 

@@ -28,6 +28,7 @@ STREAM_CONF = {
 
 
 def apply_stream_conf(spark: SparkSession) -> None:
+    """Set the job options and the RocksDB state store for the streaming jobs."""
     apply_job_conf(spark)
     for key, value in STREAM_CONF.items():
         spark.conf.set(key, value)
@@ -72,6 +73,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
+    """The folder of one micro-batch's rows under a sink folder."""
     return os.path.join(folder, f"batch_id={batch_id}")
 
 
