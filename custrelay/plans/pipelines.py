@@ -130,21 +130,22 @@ def partition_profile(spark: SparkSession, tables_dir: str, rows_per_partition:
 
 
 def deliver_csv(spark: SparkSession, csv_dir: str, transport: http.TransportFactory, work_dir: str,
-                rows_per_partition: int = 800) -> dict:
+                rows_per_partition: int = 800, concurrency: int = 1) -> dict:
     """Send every row of a header CSV folder once and record the outcomes.
 
     Steps: read by header with every column as text; count; rebalance to
     ``max(1, round_half_even(rows / 800))`` partitions; POST each row's JSON
-    (NULL as null) once; write the outcomes to Parquet exactly once (the only
-    action that sends); write the ledger and the summary as one CSV file each
-    in sibling folders.  Returns the folders written.
+    (NULL as null) once, ``concurrency`` requests in flight per task; write
+    the outcomes to Parquet exactly once (the only action that sends); write
+    the ledger and the summary as one CSV file each in sibling folders.
+    Returns the folders written.
     """
     apply_job_conf(spark)
     rows = read_csv(spark, csv_dir)
     n = rows.count()
     parts = rows.repartition(D.partitions_for_rows(n, rows_per_partition))
     payloads = parts.select(record_json(rows.columns).alias("payload"))
-    sent = http.send_rows(payloads, transport)
+    sent = http.send_rows(payloads, transport, concurrency=concurrency)
     ok = sent["status_code"].between(200, 399) & sent["error"].isNull()
     outcomes = sent.select(
         F.when(F.coalesce(ok, F.lit(False)), F.lit("success")).otherwise(F.lit("failed")).alias("status"),

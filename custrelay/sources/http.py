@@ -2,7 +2,7 @@
 
 The transport is a picklable factory: called once per partition on the
 executor, it returns a ``send(payload_text) -> (status, error)`` function, so
-one HTTP session serves a whole partition.  ``status`` is the HTTP code or
+HTTP sessions are reused across a whole partition.  ``status`` is the HTTP code or
 None when no answer came; ``error`` is None on 2xx/3xx and a short text
 otherwise.  Payloads are never logged: the ledger is the record.
 
@@ -21,8 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
-
 SendFn = Callable[[str], tuple]
 TransportFactory = Callable[[], SendFn]
 
@@ -34,7 +32,7 @@ OUTCOME_SCHEMA = T.StructType([
 
 
 class RequestsTransport:
-    """POST JSON text with the ``requests`` library; one session per partition."""
+    """POST JSON text with the ``requests`` library; one session per partition and sending thread."""
 
     def __init__(self, endpoint: str, timeout: float | None = 10.0,
                  headers: dict | None = None):
@@ -43,14 +41,22 @@ class RequestsTransport:
         self.headers = headers or {"Content-Type": "application/json"}
 
     def __call__(self) -> SendFn:
+        import threading
+
         import requests
 
-        session = requests.Session()
+        local = threading.local()
+
+        def session() -> "requests.Session":
+            # one HTTP session per sending thread
+            if not hasattr(local, "session"):
+                local.session = requests.Session()
+            return local.session
 
         def send(payload: str) -> tuple:
             try:
-                resp = session.post(self.endpoint, data=payload.encode("utf-8"),
-                                    headers=self.headers, timeout=self.timeout)
+                resp = session().post(self.endpoint, data=payload.encode("utf-8"),
+                                      headers=self.headers, timeout=self.timeout)
             except requests.exceptions.RequestException as exc:
                 return None, f"{type(exc).__name__}: {exc}"
             if resp.status_code >= 400:
@@ -60,31 +66,44 @@ class RequestsTransport:
         return send
 
 
-def _send_batches(factory: TransportFactory, payload_col: str):
+def _safe(send: SendFn):
+    def call(payload: str) -> tuple:
+        try:
+            return send(payload)
+        except Exception as exc:  # a transport bug must not fail the job
+            return None, f"{type(exc).__name__}: {exc}"
+    return call
+
+
+def _send_batches(factory: TransportFactory, payload_col: str, concurrency: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = factory()
-        for pdf in batches:
-            codes, errors = [], []
-            for payload in pdf[payload_col]:
-                try:
-                    code, err = send(payload)
-                except Exception as exc:  # a transport bug must not fail the job
-                    code, err = None, f"{type(exc).__name__}: {exc}"
-                codes.append(code)
-                errors.append(err)
-            yield pd.DataFrame({"payload": pdf[payload_col],
-                                "status_code": pd.array(codes, dtype="Int32"),
-                                "error": errors})
+        from concurrent.futures import ThreadPoolExecutor
+
+        send = _safe(factory())
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
+        try:
+            for pdf in batches:
+                payloads = list(pdf[payload_col])
+                results = list(pool.map(send, payloads)) if pool else [send(p) for p in payloads]
+                yield pd.DataFrame({"payload": pdf[payload_col],
+                                    "status_code": pd.array([r[0] for r in results], dtype="Int32"),
+                                    "error": [r[1] for r in results]})
+        finally:
+            if pool:
+                pool.shutdown(wait=True)
     return run
 
 
-def send_rows(df: DataFrame, factory: TransportFactory, payload_col: str = "payload") -> DataFrame:
+def send_rows(df: DataFrame, factory: TransportFactory, payload_col: str = "payload",
+              concurrency: int = 1) -> DataFrame:
     """POST every row's ``payload_col`` once; one outcome row per input row.
 
     Only the payload column crosses into Python (Arrow batches).  Failed
-    requests become outcome rows, never job failures.
+    requests become outcome rows, never job failures.  With ``concurrency``
+    above 1 each task keeps that many requests in flight (threads sharing the
+    transport, which must then be thread-safe); every row is still sent once.
     """
-    return df.select(payload_col).mapInPandas(_send_batches(factory, payload_col), OUTCOME_SCHEMA)
+    return df.select(payload_col).mapInPandas(_send_batches(factory, payload_col, concurrency), OUTCOME_SCHEMA)
 
 
 def post_partitions(df: DataFrame, factory: TransportFactory, payload_col: str = "payload") -> None:

@@ -74,10 +74,11 @@ def _expected_status(z):
     return "success"
 
 
-def test_deliver_ledger_and_summary(spark, sf001, tmp_path):
+@pytest.mark.parametrize("concurrency", [1, 8])
+def test_deliver_ledger_and_summary(spark, sf001, tmp_path, concurrency):
     csv_dir = str(tmp_path / "exports")
     _export_csv(spark, sf001, csv_dir)
-    paths = pipelines.deliver_csv(spark, csv_dir, ZipRule(), str(tmp_path / "run"))
+    paths = pipelines.deliver_csv(spark, csv_dir, ZipRule(), str(tmp_path / "run"), concurrency=concurrency)
     ledger = spark.read.parquet(paths["outcomes"]).toPandas()
     exports = pd.read_parquet(f"{sf001}/profile_exports.parquet")
     assert len(ledger) == len(exports)
