@@ -9,6 +9,8 @@ run; ordered questions ("last attempt", "next run") are answered with
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +104,9 @@ def exact_percentiles(attempts: DataFrame, qs=(0.5, 0.95, 0.99)) -> DataFrame:
         .withColumn("_n", F.sum("_c").over(Window.partitionBy("run_id")))
     aggs = [F.count(F.lit(1)).alias("_rows"), F.max("_n").alias("n")]
     for q in qs:
-        need = F.ceil(F.lit(q) * F.col("_n"))
+        # ceil(q * n) in exact integer arithmetic: q = num / den
+        frac = Fraction(str(q))
+        need = F.expr(f"({frac.numerator} * _n + {frac.denominator - 1}) div {frac.denominator}")
         aggs.append(F.min(F.when(F.col("_cum") >= need, F.col("elapsed_ms"))).cast("int")
                     .alias(f"p{int(round(q * 100))}"))
     return cum.groupBy("run_id").agg(*aggs).drop("_rows")

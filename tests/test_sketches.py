@@ -45,3 +45,11 @@ def test_bloom_positions_spread():
     pos = bloom_positions(ids, 95851, 7)
     assert pos.shape == (10000, 7) and pos.min() >= 0 and pos.max() < 95851
     assert len(np.unique(pos[:, 0])) > 9000
+
+
+def test_exact_percentile_rank_is_exact(spark):
+    from custrelay.operators.delivery import exact_percentiles
+    # 0.07 * 100 is 7.000000000000001 in floating point; the nearest rank is 7
+    df = spark.createDataFrame([(1, v) for v in range(1, 101)], "run_id int, elapsed_ms int")
+    row = exact_percentiles(df, qs=(0.07, 0.5)).first()
+    assert row.p7 == 7 and row.p50 == 50 and row.n == 100
