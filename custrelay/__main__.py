@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m custrelay plans.exports.country_rank /data/tables /data/out/country_rank
-    spark-submit --py-files custrelay.zip -m custrelay plans.delivery.redeliver_failed /data/tables /data/out/r
+    spark-submit --py-files custrelay.zip custrelay/__main__.py plans.delivery.redeliver_failed /data/tables /data/out/r
 
 The job is named by its dotted path under ``custrelay`` (any function of
 ``(spark, tables_dir)`` in ``plans`` or ``streaming.jobs``); its DataFrame is
