@@ -91,7 +91,7 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
 
 
 DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 1024
 
 
 def sequence_within_key(df: DataFrame, key: str, order_cols: list[str], next_of: str,
@@ -102,30 +102,35 @@ def sequence_within_key(df: DataFrame, key: str, order_cols: list[str], next_of:
     ``order_cols`` must make the order within a key total, and its first
     column must be numeric, a date or a timestamp.  Keys with at most
     ``hot_rows`` rows are numbered by a window over the key.  A key with more
-    rows is cut into up to ``buckets`` contiguous slices at approximate
-    quantiles of the first order column (equal values never straddle two
-    slices); slices are numbered in parallel and shifted by the row counts of
-    the slices before them, and a slice's last row takes its successor from
-    the next slice.  The per-slice table has at most ``buckets`` rows per hot
-    key and there are at most ``rows / hot_rows`` hot keys, so it is
-    broadcast.
+    rows is cut into about one contiguous slice per ``hot_rows`` rows (at most
+    ``buckets``) at approximate quantiles of the first order column (equal
+    values never straddle two slices); slices are numbered in parallel and
+    shifted by the row counts of the slices before them, and a slice's last
+    row takes its successor from the next slice.  There are at most
+    ``rows / hot_rows`` hot keys and about as many slices in total, so the
+    per-slice table is small and broadcast when its counted bound allows.
     """
     split_col = order_cols[0]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = cut_lineage(counts.filter(F.col("_n") > hot_rows).select(key))
+    hot = cut_lineage(counts.filter(F.col("_n") > hot_rows))
     n_hot = hot.count()
     if n_hot == 0:
         w = Window.partitionBy(key).orderBy(*order)
         return df.withColumn(seq_col, F.row_number().over(w)).withColumn(next_col, F.lead(next_of).over(w))
 
-    quantiles = [i / buckets for i in range(1, buckets)]
-    splits = join_checked(df, hot, key, small_rows=n_hot).groupBy(key).agg(
-        F.array_distinct(F.percentile_approx(split_col, quantiles, 10_000)).alias("_splits"))
+    grid = [i / buckets for i in range(1, buckets)]
+    points = join_checked(df, hot.select(key), key, small_rows=n_hot).groupBy(key).agg(
+        F.percentile_approx(split_col, grid, 10 * buckets).alias("_grid"))
+    # a key of n rows keeps every stride-th grid point: about n / hot_rows slices
+    slices = F.least(F.lit(buckets), F.ceil(F.col("_n") / F.lit(hot_rows))).cast("int")
+    stride = F.greatest(F.lit(1), (F.lit(buckets) / slices).cast("int"))
+    splits = points.join(hot, key).select(
+        key, F.array_distinct(F.filter("_grid", lambda x, i: (i + 1) % stride == 0)).alias("_splits"))
     # fixed once: both uses below must cut every hot key at the same points
     splits = cut_lineage(splits)
     sliced = join_checked(df, splits, key, "left", small_rows=n_hot,
-                          max_broadcast_rows=DEFAULT_BROADCAST_ROWS // buckets).withColumn(
+                          max_broadcast_rows=DEFAULT_BROADCAST_ROWS // 64).withColumn(
         "_b", F.coalesce(F.size(F.filter("_splits", lambda x: x < F.col(split_col))), F.lit(0)))
     w = Window.partitionBy(key, "_b").orderBy(*order)
     local = (sliced.withColumn("_lseq", F.row_number().over(w))
@@ -140,7 +145,9 @@ def sequence_within_key(df: DataFrame, key: str, order_cols: list[str], next_of:
                F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
            .withColumn("_carry_next", F.lead("_first_v").over(wk))
            .select(key, "_b", "_offset", "_carry_next"))
-    out = join_checked(local, fix, [key, "_b"], "left", small_rows=n_hot * buckets)
+    total_rows = hot.agg(F.sum("_n")).first()[0]
+    fix_bound = min(n_hot * buckets, n_hot + total_rows // hot_rows + 1)
+    out = join_checked(local, fix, [key, "_b"], "left", small_rows=fix_bound)
     out = out.withColumn(seq_col, (F.col("_lseq") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
     out = out.withColumn(next_col, F.when(F.col("_is_last"), F.col("_carry_next")).otherwise(F.col("_lnext")))
     return out.drop("_splits", "_b", "_lseq", "_lnext", "_is_last", "_offset", "_carry_next")
