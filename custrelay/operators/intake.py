@@ -125,23 +125,32 @@ def assign_ids(df: DataFrame, id_col: str = "id", when: Column | None = None) ->
     return df.withColumn(id_col, uid if when is None else F.when(when, uid))
 
 
-def ingest_outcomes(log: DataFrame, one_row_per_request: bool = False) -> DataFrame:
+OUTCOME_COLUMNS = ("request_id", "accepted", "status_code", "reason", "id") + PROFILE_FIELDS
+REJECT_COLUMNS = ("received_at", "source", "rejected_body")
+
+
+def ingest_outcomes(log: DataFrame, one_row_per_request: bool = False, with_rejects: bool = False) -> DataFrame:
     """Per request: acceptance, status code, reason, new id and normalized fields.
 
     Rejected requests get status 400, a reason and NULL id and fields.  Pass
     ``one_row_per_request`` when copies are already removed (as in the
-    streaming intake) to skip that shuffle.
+    streaming intake) to skip that shuffle.  ``with_rejects`` also keeps
+    ``received_at``, ``source`` and, for rejected requests only, the body as
+    ``rejected_body``, so the quarantine needs no second pass over the log.
     """
-    requests = log.select("request_id", "body")
+    extra = ["received_at", "source"] if with_rejects else []
+    requests = log.select("request_id", "body", *extra)
     reqs = classify_bodies(requests if one_row_per_request else one_per_request(requests))
     fields = [F.when(F.col("accepted"), c).alias(c_name)
               for c, c_name in zip(normalized_columns(), PROFILE_FIELDS)]
+    rejects = [F.col("received_at"), F.col("source"),
+               F.when(~F.col("accepted"), F.col("body")).alias("rejected_body")] if with_rejects else []
     out = reqs.select(
         "request_id", "accepted",
         F.when(F.col("accepted"), F.lit(200)).otherwise(F.lit(400)).alias("status_code"),
-        "reason", *fields)
+        "reason", *fields, *rejects)
     out = assign_ids(out, "id", F.col("accepted"))
-    return out.select("request_id", "accepted", "status_code", "reason", "id", *PROFILE_FIELDS)
+    return out.select(*OUTCOME_COLUMNS, *(REJECT_COLUMNS if with_rejects else ()))
 
 
 def acknowledgements(outcomes: DataFrame) -> DataFrame:
@@ -168,8 +177,10 @@ def stored_items(outcomes: DataFrame, written_at: Column | None = None) -> DataF
         "request_id", ts.alias("written_at"))
 
 
-def quarantine_rows(outcomes: DataFrame, log: DataFrame) -> DataFrame:
-    """Rejected requests with their reason and original body."""
-    rejected = outcomes.filter(~F.col("accepted")).select("request_id", "reason")
-    bodies = one_per_request(log, ["request_id", "received_at", "source", "body"])
-    return rejected.join(bodies, "request_id", "left")
+def quarantine_rows(outcomes: DataFrame) -> DataFrame:
+    """Rejected requests with their reason, receipt time, source and original body.
+
+    ``outcomes`` must come from ``ingest_outcomes(..., with_rejects=True)``.
+    """
+    return outcomes.filter(~F.col("accepted")).select(
+        "request_id", "reason", "received_at", "source", F.col("rejected_body").alias("body"))

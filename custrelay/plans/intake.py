@@ -144,7 +144,7 @@ def ingest_outcomes_table(spark: SparkSession, tables_dir: str, work_dir: str |
     log = requests_log(spark, tables_dir)
     work = work_dir or scratch_path(spark, "ingest")
     out = os.path.join(work, "outcomes")
-    intake.ingest_outcomes(log).write.mode("errorifexists").parquet(out)
+    intake.ingest_outcomes(log, with_rejects=True).write.mode("errorifexists").parquet(out)
     return out
 
 
@@ -164,7 +164,7 @@ def ingest_bodies_job(spark: SparkSession, tables_dir: str, store_dir: str | Non
     new_store = os.path.join(work, "store")
     put_items(spark, items, new_store, base_dir=store_dir, unique_ids=True)
     quarantine = os.path.join(work, "quarantine")
-    intake.quarantine_rows(outcomes, requests_log(spark, tables_dir)).write.mode("errorifexists").parquet(quarantine)
+    intake.quarantine_rows(outcomes).write.mode("errorifexists").parquet(quarantine)
     replies = os.path.join(work, "replies")
     intake.acknowledgements(outcomes).write.mode("errorifexists").parquet(replies)
     return {"outcomes": outcomes_dir, "store": new_store, "quarantine": quarantine, "replies": replies}
@@ -173,7 +173,7 @@ def ingest_bodies_job(spark: SparkSession, tables_dir: str, store_dir: str | Non
 def ingest_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: accepted, status code, reason, stored id and fields."""
     paths = ingest_bodies_job(spark, tables_dir)
-    return spark.read.parquet(paths["outcomes"])
+    return spark.read.parquet(paths["outcomes"]).select(*intake.OUTCOME_COLUMNS)
 
 
 def build_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,6 +123,12 @@ def test_ingest_job_laws(spark, sf0001):
     ids_in_replies = {json.loads(b)["item"]["id"] for b in replies[replies.statusCode == 200].body}
     assert ids_in_replies == set(accepted.id)
     assert (outcomes.status_code == outcomes.accepted.map({True: 200, False: 400})).all()
+    quarantine = spark.read.parquet(paths["quarantine"]).toPandas().set_index("request_id")
+    rejected = outcomes[~outcomes.accepted]
+    assert set(quarantine.index) == set(rejected.request_id)
+    bodies = log.set_index("request_id").body
+    for rid, row in quarantine.iterrows():
+        assert row.reason and ((row.body is None and bodies[rid] is None) or row.body == bodies[rid])
 
 
 FIELDS = ["firstname", "lastname", "email", "phone", "city", "state", "country", "zipcode"]
