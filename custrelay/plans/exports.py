@@ -137,3 +137,36 @@ def enforce_profile_schema_check(spark: SparkSession, tables_dir: str) -> DataFr
     """Which export rows meet the required profile schema, and which fields are NULL."""
     df = split_by_required(exports(spark, tables_dir), PROFILE_FIELDS)
     return df.select("export_row", "valid", "null_fields")
+
+
+def export_run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: rows, NULL profile cells, distinct countries and the country ids it wrote.
+
+    ``min_country_id`` and ``max_country_id`` range over the ids that are
+    integers; ``missing_country_id`` counts rows without an id.  Each file
+    is one run, so this shows which runs numbered countries differently.
+    """
+    df = exports(spark, tables_dir)
+    nulls = sum((F.col(f).isNull().cast("long") for f in PROFILE_FIELDS), F.lit(0).cast("long"))
+    as_int = F.when(F.col("country_id").rlike("^-?[0-9]{1,9}\\z"), F.col("country_id").cast("int"))
+    return df.groupBy("export_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(nulls).cast("long").alias("null_values"),
+        F.countDistinct("country").alias("countries"),
+        F.min(as_int).alias("min_country_id"),
+        F.max(as_int).alias("max_country_id"),
+        F.count(F.when(F.col("country_id").isNull(), F.lit(1))).alias("missing_country_id"))
+
+
+# Rows, NULL cells, countries and integer country id range per export file.
+EXPORT_RUN_OVERVIEW_SQL = """
+SELECT export_file, count(*) AS rows,
+       CAST(sum((firstname IS NULL)::INT + (lastname IS NULL)::INT + (email IS NULL)::INT + (phone IS NULL)::INT
+                + (city IS NULL)::INT + (state IS NULL)::INT + (country IS NULL)::INT + (zipcode IS NULL)::INT) AS BIGINT)
+           AS null_values,
+       count(DISTINCT country) AS countries,
+       min(CASE WHEN regexp_full_match(country_id, '-?[0-9]{1,9}') THEN CAST(country_id AS INTEGER) END) AS min_country_id,
+       max(CASE WHEN regexp_full_match(country_id, '-?[0-9]{1,9}') THEN CAST(country_id AS INTEGER) END) AS max_country_id,
+       count(*) FILTER (WHERE country_id IS NULL) AS missing_country_id
+FROM profile_exports GROUP BY export_file
+"""

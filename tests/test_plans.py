@@ -10,7 +10,7 @@ PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"
 # every batch job whose plan must stay JVM-side
 JVM_JOBS = [
     exports.country_rank, exports.country_dimension, exports.export_field_quality, exports.zipcode_repair,
-    exports.country_id_conflicts, exports.profile_payload_json,
+    exports.country_id_conflicts, exports.profile_payload_json, exports.export_run_overview,
     intake.validate_request_bodies, intake.body_rejection_report, intake.normalize_bodies,
     intake.parse_body_keys, intake.unknown_body_keys, intake.nonstring_field_values,
     intake.duplicate_request_rows, intake.same_body_requests, intake.late_requests,

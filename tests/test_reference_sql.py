@@ -12,6 +12,7 @@ CASES = [
     (exports.export_field_quality, exports.EXPORT_FIELD_QUALITY_SQL),
     (exports.zipcode_repair, exports.ZIPCODE_REPAIR_SQL),
     (exports.country_id_conflicts, exports.COUNTRY_ID_CONFLICTS_SQL),
+    (exports.export_run_overview, exports.EXPORT_RUN_OVERVIEW_SQL),
     (intake.duplicate_request_rows, intake.DUPLICATE_REQUEST_ROWS_SQL),
     (intake.late_requests, intake.LATE_REQUESTS_SQL),
     (delivery.latest_outcome_per_row, delivery.LATEST_OUTCOME_PER_ROW_SQL),
