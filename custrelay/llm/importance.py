@@ -57,9 +57,14 @@ def hashed_ngrams(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def labelled_sample(labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
-    """At most ``most`` labelled ids and whether each is good; an id labelled both ways is not."""
+    """At most ``most`` labelled ids and whether each is good; an id labelled both ways is not.
+
+    ``target`` is true for half of the good ones, from which the target model
+    is made. The others show how good text weighs that the model has not seen.
+    """
     return labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")) \
-        .agg((F.min("quality") == 1).alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        .agg((F.min("quality") == 1).alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) \
+        .withColumn("target", F.col("good") & (F.xxhash64("doc_id", F.lit("half")) % 2 == 0))
 
 
 def fit_log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:
@@ -68,14 +73,14 @@ def fit_log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for texts in ta.slices(batches):
             buckets, owner = hashed_ngrams(texts)
-            good = texts.rows.column(0).fill_null(False).to_numpy(zero_copy_only=False)
+            chosen = texts.rows.column(0).fill_null(False).to_numpy(zero_copy_only=False)
             raw += np.bincount(buckets, minlength=BUCKETS)
-            target += np.bincount(buckets[good[owner]], minlength=BUCKETS)
+            target += np.bincount(buckets[chosen[owner]], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(raw), pa.array(target)],
                                          ["bucket", "raw", "target"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id", "left")
-    counts = rows.select("good", "text").mapInArrow(run, "bucket long, raw long, target long") \
+    counts = rows.select("target", "text").mapInArrow(run, "bucket long, raw long, target long") \
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     raw[counts.bucket] += counts.raw
@@ -155,7 +160,7 @@ def fit_selection(docs: DataFrame, labels: DataFrame, sample_size: int | None =
     ratios = fit_log_ratios(docs, sample)
     weights = cut_lineage(docs.select("doc_id", log_weight("text", ratios).alias("weight")))
     if sample_size is None:
-        known = weights.join(F.broadcast(sample), "doc_id").select("weight", "good").limit(2 * MAX_LABELLED).toPandas()
+        known = weights.join(F.broadcast(sample.filter("NOT target")), "doc_id").select("weight", "good").limit(2 * MAX_LABELLED).toPandas()
         start = _good_from(known.weight.to_numpy(), known.good.to_numpy(bool))
         sample_size = weights.filter(F.col("weight") >= float(start)).count()
     if sample_size >= weights.count():

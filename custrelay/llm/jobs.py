@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, quality_rules
+from custrelay.llm import importance, language, quality_rules
 from custrelay.session import read_table
 
 
@@ -19,3 +19,11 @@ def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's importance weight and whether it is drawn as training text."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return importance.resample_documents(docs, labels).select("doc_id", "log_weight", "sample_key", "kept")
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.fit_languages(docs.filter("NOT held_out"))
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "mixture")
