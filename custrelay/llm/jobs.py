@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, quality_rules
+from custrelay.llm import importance, language, quality_rules, tokens
 from custrelay.session import read_table
 
 
@@ -27,3 +29,10 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language.fit_languages(docs.filter("NOT held_out"))
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "mixture")
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document; ``tokenizer_dir`` defaults to the variable ``TOKENIZER_DIR``."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.count_tokens(read_table(spark, tables_dir, "documents"), model).select(
+        "doc_id", "n_bytes", "n_tokens", "over_limit")
