@@ -26,12 +26,21 @@ SPACE = "▁"
 REMEMBERED = 1_000_000
 # Texts are split in runs of about so many code points.
 RUN = 1 << 20
-_PRETOKEN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_PRETOKEN = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
 _NO_RANK = np.iinfo(np.int32).max
 
 
+def split_words(text: str) -> list[str]:
+    """Pre-tokens of a text, each without the one space mark that it starts with."""
+    if not text:
+        return []
+    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
+        return _PRETOKEN.findall(SPACE + text.replace(" ", SPACE))
+    return text.split(" ")
+
+
 class MergeCounter:
-    """Counts tokens with the pieces of one model; ``remembered`` maps pre-tokens to their counts."""
+    """Counts tokens with the pieces of one model; ``remembered`` maps words to their counts."""
 
     def __init__(self, model_file: str):
         import sentencepiece
@@ -42,7 +51,7 @@ class MergeCounter:
         probe = " ﬁ  x　\t"
         if model.normalize(probe) != SPACE + probe.replace(" ", SPACE) \
                 or not all(c in pieces for p in pieces for c in p) \
-                or any(SPACE in p.lstrip(SPACE) or "\n" in p or model.is_unused(i) for p, i in pieces.items()) \
+                or any(SPACE in p.lstrip(SPACE) or model.is_unused(i) for p, i in pieces.items()) \
                 or not any(model.is_byte(i) for i in range(len(model))):
             raise ValueError("needs a model with byte fallback that keeps texts as they are and words apart")
         _, ranks = np.unique([-model.get_score(i) for i in pieces.values()], return_inverse=True)
@@ -106,13 +115,12 @@ class MergeCounter:
         """Number of tokens of each text."""
         words, ends = [], []
         for text in texts:
-            if text:
-                words += _PRETOKEN.findall(SPACE + text.replace(" ", SPACE))
+            words += split_words(text)
             ends.append(len(words))
         counts = list(map(self.remembered.get, words))
         if None in counts:
             new = list({w for w, n in zip(words, counts) if n is None})
-            found = dict(zip(new, self.merge(new).tolist()))
+            found = dict(zip(new, self.merge([SPACE + w for w in new]).tolist()))
             counts = [found[w] if n is None else n for w, n in zip(words, counts)]
             if len(self.remembered) + len(new) > REMEMBERED:
                 self.remembered.clear()
