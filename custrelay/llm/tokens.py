@@ -1,9 +1,9 @@
 """Token counts of whole texts under a byte-pair vocabulary, merged with arrays.
 
 A text is cut into pre-tokens, which no vocabulary piece spans. Most pre-tokens
-recur, so a task remembers their counts and merges only new ones. Those are
-merged together: their symbols lie one after another in ragged arrays, and in
-every step each pre-token applies its own lowest-ranked pair. The symbols that
+recur, so a task remembers their counts and merges only new ones, a batch at a
+time: symbols lie one after another in ragged arrays, and in every step each
+pre-token applies its own lowest-ranked pair (``merging``). The symbols that
 are left when no pair has a rank are the tokens.
 
 The vocabulary comes from a ``sentencepiece`` model, and the counts equal those
@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custrelay.llm.merging import MergeTable
+
 SPACE = "▁"
 # Pre-tokens whose counts a task remembers before it starts over.
 REMEMBERED = 1_000_000
 # Texts are split in runs of about so many code points.
 RUN = 1 << 20
 _PRETOKEN = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
-_NO_RANK = np.iinfo(np.int32).max
 
 
 def split_words(text: str) -> list[str]:
@@ -57,59 +58,21 @@ class MergeCounter:
         _, ranks = np.unique([-model.get_score(i) for i in pieces.values()], return_inverse=True)
         rank = dict(zip(pieces, ranks.tolist()))
         # every way to put a piece together from two others
-        parts = [(p[:i], p[i:], p) for p in pieces for i in range(1, len(p)) if p[:i] in pieces and p[i:] in pieces]
-        self.width = len(model)
-        pairs = sorted((pieces[a] * self.width + pieces[b], rank[p], pieces[p]) for a, b, p in parts)
-        self.pairs, self.ranks, self.results = (np.array(x) for x in zip(*pairs))
-        # where a better pair can follow from a merge, only the leftmost place is merged at a time
-        self.one_by_one = np.zeros(len(ranks) + 1, bool)
-        self.one_by_one[[rank[q] for p in pieces for i in range(1, len(p)) for q in (p[:i], p[i:])
-                         if rank.get(q, -1) >= rank[p]]] = True
+        self.table = MergeTable([(pieces[p[:i]], pieces[p[i:]], rank[p], pieces[p]) for p in pieces
+                                 for i in range(1, len(p)) if p[:i] in pieces and p[i:] in pieces], len(model))
         self.symbols = np.full(0x110000, -1, np.int64)
         single = [p for p in pieces if len(p) == 1]
         self.symbols[[ord(p) for p in single]] = [pieces[p] for p in single]
         self.remembered: dict[str, int] = {}
 
-    def _pair_index(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Row of each pair in the table, or -1."""
-        wanted = left * self.width + right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), at, -1)
-
     def merge(self, pretokens: list[str]) -> np.ndarray:
         """Number of tokens of each pre-token; none of them may be empty."""
         points = np.frombuffer("".join(pretokens).encode("utf-32-le"), np.uint32)
         owner = np.repeat(np.arange(len(pretokens)), [len(p) for p in pretokens])
-        symbols = self.symbols[points]
         n_bytes = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
-        counts = np.bincount(owner, np.where(symbols < 0, n_bytes - 1, 0), len(pretokens)).astype(np.int64)
-        pair = np.full(len(symbols), -1)  # of each symbol and the next one
-        pair[:-1] = np.where(owner[1:] == owner[:-1], self._pair_index(symbols[:-1], symbols[1:]), -1)
-        while len(symbols):
-            ranks = np.where(pair < 0, _NO_RANK, self.ranks[pair])
-            begins = np.flatnonzero(np.diff(owner, prepend=-1))
-            sizes = np.diff(begins, append=len(owner))
-            lowest = np.minimum.reduceat(ranks, begins)
-            done = lowest == _NO_RANK
-            counts[owner[begins[done]]] += sizes[done]
-            chosen = (ranks == np.repeat(lowest, sizes)) & (ranks != _NO_RANK)
-            places = np.flatnonzero(chosen)
-            # of touching places, every second one from the left; or the leftmost alone
-            run = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-            nth = np.arange(len(places)) - np.repeat(run, np.diff(run, append=len(places)))
-            first = np.diff(owner[places], prepend=-1) != 0
-            places = places[np.where(self.one_by_one[ranks[places]], first, nth % 2 == 0)]
-            symbols[places] = self.results[pair[places]]
-            stays = np.repeat(~done, sizes)
-            stays[places + 1] = False
-            changed = np.zeros(len(symbols), bool)
-            changed[places] = True
-            symbols, owner, pair, changed = symbols[stays], owner[stays], pair[stays], changed[stays]
-            fresh = np.flatnonzero(changed | np.append(changed[1:], False))
-            after = np.minimum(fresh + 1, len(symbols) - 1)
-            pair[fresh] = np.where((after > fresh) & (owner[after] == owner[fresh]),
-                                   self._pair_index(symbols[fresh], symbols[after]), -1)
-        return counts
+        symbols = self.symbols[points]
+        symbols, owner = self.table.merge(np.where(symbols < 0, -n_bytes, symbols), owner)
+        return np.bincount(owner, np.where(symbols < 0, -symbols, 1), len(pretokens)).astype(np.int64)
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
