@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, quality_rules, tokens
+from custrelay.llm import importance, language, packing, quality_rules, tokens
 from custrelay.session import read_table
 
 
@@ -36,3 +36,10 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return tokens.count_tokens(read_table(spark, tables_dir, "documents"), model).select(
         "doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of training sequences; a checksum stands for each piece's ids."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
