@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, packing, quality_rules, tokens
+from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens
 from custrelay.session import read_table
 
 
@@ -43,3 +43,9 @@ def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    return mixing.with_copies(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
