@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens
+from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens, vector_search
 from custrelay.session import read_table
 
 
@@ -49,3 +49,9 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     return mixing.with_copies(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products with all other vectors, for every twentieth vector."""
+    vectors = vector_search.rounded_vectors(read_table(spark, tables_dir, "embeddings"))
+    return vector_search.search_largest(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
