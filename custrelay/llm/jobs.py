@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens, vector_search
+from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens, url_rules, vector_search
 from custrelay.session import read_table
 
 
@@ -55,3 +55,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products with all other vectors, for every twentieth vector."""
     vectors = vector_search.rounded_vectors(read_table(spark, tables_dir, "embeddings"))
     return vector_search.search_largest(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+# Host, beginning of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rule decides on every page's url, and what it says."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
