@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens, url_rules, vector_search
-from custrelay.session import read_table
+from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens, url_rules, vector_search, warc
+from custrelay.llm.tables import written
+from custrelay.session import read_table, scratch_path
 
 
 def outlier_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +68,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def revisit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record in web archives that store each payload once."""
+    folder = scratch_path(spark, "archives")
+    captured, deduplicated = f"{folder}/captured", f"{folder}/deduplicated"
+    warc.write_captures(read_table(spark, tables_dir, "pages"), captured)
+    warc.deduplicate(spark, captured, deduplicated)
+    heads = written(warc.read_archives(spark, deduplicated, payloads=False).drop("payload"), "record-headers")
+    return warc.resolve(heads).select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                                      "record_type", "refers_to")
