@@ -180,3 +180,10 @@ def resample_documents(docs: DataFrame, labels: DataFrame, sample_size: int | No
     return docs.withColumn("log_weight", log_weight("text", ratios)) \
         .withColumn("sample_key", gumbel_key("log_weight", seed)) \
         .withColumn("kept", F.col("sample_key") >= F.lit(float(least)))
+
+
+def drawn_documents(docs: DataFrame, labels: DataFrame, sample_size: int | None = None, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` that ``resample_documents`` keeps, with their own columns."""
+    ratios, least = fit_selection(docs, labels, sample_size, seed)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", log_weight("text", ratios).alias("weight"))
+    return rows.filter(gumbel_key("weight", seed) >= F.lit(float(least))).select("doc.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens, url_rules, vector_search, warc
+from custrelay.llm import importance, jaccard, language, mixing, packing, quality_rules, tokens, url_rules, vector_search, warc
 from custrelay.llm.tables import written
 from custrelay.session import read_table, scratch_path
 
@@ -79,3 +79,8 @@ def revisit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     heads = written(warc.read_archives(spark, deduplicated, payloads=False).drop("payload"), "record-headers")
     return warc.resolve(heads).select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                                       "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    return jaccard.similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)

@@ -165,3 +165,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("mixture", language_mixture("text", model)) \
         .withColumn("lang_pred", F.coalesce(F.get("mixture.languages", F.lit(0)), F.lit(UNKNOWN))) \
         .withColumn("score", F.coalesce(F.least(F.get("mixture.shares", F.lit(0)), F.lit(1.0)), F.lit(0.0)))
+
+
+def documents_in_a_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in at least one known language, with their own columns."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), language_mixture("text", model).alias("mixture"))
+    return rows.filter(F.size("mixture.languages") > 0).select("doc.*")
