@@ -18,7 +18,7 @@ import numpy as np
 from custrelay.llm.merging import MergeTable
 
 # Words whose ids a task remembers before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 END_OF_WORD = "</w>"
 # Letters whose lower case and composed form are single letters, and ASCII punctuation.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
