@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custrelay.llm import textarrays as ta
-from custrelay.llm.tables import written
+from custrelay.llm.tables import maybe_in, written
 from custrelay.operators.components import connected_components
 
 WORDS = 5
@@ -200,7 +200,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     regions = written(connected_components(ties).join(points.select("node", "doc_id"), "node")
                       .select("doc_id", "node", F.col("component").alias("region")), "regions")
 
-    members = rows.join(regions, "doc_id").select("region", "node", "text").repartition("region") \
+    members = maybe_in(rows, "doc_id", regions).join(regions, "doc_id").select("region", "node", "text").repartition("region") \
         .sortWithinPartitions("region", "node")
     linked = written(members.mapInArrow(_join_regions(words, percent), "node long, component long"), "linked-points")
     smallest = points.select("node", "doc_id").join(linked, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from custrelay.session import scratch_path
 
@@ -16,3 +17,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Bits of a membership filter, in rows of 2**15 bits; 4 MB in all.
+FILTER_BITS = 1 << 25
+
+
+def maybe_in(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may be among those of ``members``; drops most others before a join.
+
+    Each member sets one bit of a bitmap of fixed size, which is broadcast. The
+    more members there are, the more other rows pass, so a join must follow.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bitmaps = members.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("_row", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmaps), "_row") \
+        .filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)

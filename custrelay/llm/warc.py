@@ -77,7 +77,10 @@ def parse_records(fragments: Iterator[bytes]) -> Iterator[dict]:
         buffer.extend(b"".join(parts))
         return held >= size
 
-    while fill(1):
+    while fill(2):
+        if buffer.startswith(b"\r\n"):
+            del buffer[:2]  # a file whose last payload ends with a line break leaves some over
+            continue
         while (at := buffer.find(END)) < 0:
             if not fill(len(buffer) + 1):
                 raise ValueError("an archive ends inside a record's headers")
