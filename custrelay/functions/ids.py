@@ -34,8 +34,3 @@ def repeatable_uuid(seed, key) -> Column:
         F.concat(variant, F.substring(h, 18, 3)),
         F.substring(h, 21, 12),
     )
-
-
-def is_canonical_uuid_v4(c) -> Column:
-    """True for lower-case 8-4-4-4-12 text with version 4 and variant 8-b."""
-    return col_(c).rlike(CANONICAL_UUID_V4)

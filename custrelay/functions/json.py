@@ -58,20 +58,6 @@ def validity_from_parses(body: Column, head: Column, tail: Column) -> tuple[Colu
     return valid, value
 
 
-def strict_json(body) -> tuple[Column, Column]:
-    """Return ``(is_valid, value)`` for JSON text.
-
-    ``is_valid`` is true when the text, apart from surrounding white space, is
-    one complete valid JSON text; NULL text is not valid.  ``value`` is the
-    parsed ``VARIANT`` (a variant null for the text ``null``), NULL when not
-    valid.  A repeated object key keeps its last value.  When both results
-    are used, project ``wrapped_parses`` as columns first so each body is
-    parsed only twice.
-    """
-    head, tail = wrapped_parses(body)
-    return validity_from_parses(col_(body), head, tail)
-
-
 def variant_type(v) -> Column:
     """JSON type name of a variant value: string, number, boolean, null, object, array."""
     s = F.schema_of_variant(col_(v))
@@ -84,7 +70,12 @@ def variant_type(v) -> Column:
 
 
 def reason_from_parses(body: Column, head: Column, tail: Column) -> tuple[Column, Column]:
-    """``(reason, value)`` from the two wrapped parses of ``body``; see ``body_reason``."""
+    """``(reason, value)`` from the two wrapped parses of ``body``.
+
+    ``reason`` is ``null_body`` for NULL, ``not_json`` for anything that is not
+    one complete JSON text, ``not_object`` for other JSON than an object, and
+    NULL for an accepted object.
+    """
     valid, value = validity_from_parses(body, head, tail)
     is_object = F.schema_of_variant(value).startswith("OBJECT")
     reason = (F.when(body.isNull(), F.lit(REASON_NULL_BODY))
@@ -93,17 +84,6 @@ def reason_from_parses(body: Column, head: Column, tail: Column) -> tuple[Column
     return reason, value
 
 
-def body_reason(body) -> tuple[Column, Column]:
-    """Return ``(reason, value)``: the rejection class of a body and its parsed value.
-
-    reason is ``null_body`` for NULL, ``not_json`` for anything that is not one
-    complete JSON text, ``not_object`` for valid JSON that is not an object,
-    and NULL for an accepted object.
-    """
-    head, tail = wrapped_parses(body)
-    return reason_from_parses(col_(body), head, tail)
-
-
 def value_text(v) -> Column:
     """Text of a variant value: the string itself, NULL for null, else compact JSON."""
     return F.try_variant_get(col_(v), "$", "string")

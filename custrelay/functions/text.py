@@ -48,11 +48,6 @@ def normalized_email(c) -> Column:
     return F.when(e != F.lit(""), e)
 
 
-def trimmed_group(c) -> Column:
-    """Grouping key of a text column: trimmed, case kept, NULL and '' kept apart."""
-    return trim_ws(c)
-
-
 def ascii_digits(c) -> Column:
     """Only the ASCII digits 0-9 of a text, in order; NULL stays NULL."""
     return F.regexp_replace(col_(c), "[^0-9]", "")

@@ -43,17 +43,17 @@ def draw_index(seed: int, tag: str, size: int) -> Column:
 
 
 def weighted_slots(terms: DataFrame, field: str, slots: int = SLOTS) -> DataFrame:
-    """``(slot, term)`` for one vocabulary field; slots are shared out by weight."""
+    """``(slot, term)`` for one vocabulary field.
+
+    About ``slots`` slots are shared out by weight, and every term has at least one.
+    """
     vocab = terms.filter(F.col("field") == F.lit(field)).select("term_id", "term", "weight")
     # the vocabulary is a fixed, small table: one window over it is cheap
     w = Window.orderBy("term_id").rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("weight").over(Window.partitionBy(F.lit(1)))
-    cum = vocab.withColumn("_hi", F.sum("weight").over(w) / total) \
-        .withColumn("_lo", F.col("_hi") - F.col("weight") / total)
-    first = F.ceil(F.col("_lo") * slots - F.lit(0.5)).cast("int")
-    last = (F.ceil(F.col("_hi") * slots - F.lit(0.5)) - 1).cast("int")
-    return cum.filter(last >= first).select(
-        F.explode(F.sequence(first, F.least(last, F.lit(slots - 1)))).alias("slot"), "term")
+    shared = vocab.withColumn("_n", F.greatest(F.lit(1), F.round(F.col("weight") / total * slots)).cast("int"))
+    cum = shared.withColumn("_end", F.sum("_n").over(w).cast("int"))
+    return cum.select(F.explode(F.sequence(F.col("_end") - F.col("_n"), F.col("_end") - 1)).alias("slot"), "term")
 
 
 def _indexed(df: DataFrame, order: str) -> DataFrame:
@@ -66,10 +66,10 @@ def generate_profiles(spark: SparkSession, terms: DataFrame, places: DataFrame,
     rows = seed_rows(spark, n, partitions)
     draws = rows.select(
         "seed_no",
-        F.floor(uniform(seed, "firstname") * SLOTS).cast("int").alias("_fn"),
-        F.floor(uniform(seed, "lastname") * SLOTS).cast("int").alias("_ln"),
-        F.floor(uniform(seed, "local_first") * SLOTS).cast("int").alias("_lf"),
-        F.floor(uniform(seed, "email_domain") * SLOTS).cast("int").alias("_dom"),
+        uniform(seed, "firstname").alias("_fn"),
+        uniform(seed, "lastname").alias("_ln"),
+        uniform(seed, "local_first").alias("_lf"),
+        uniform(seed, "email_domain").alias("_dom"),
         uniform(seed, "email_style").alias("_style"),
         draw_index(seed, "email_digits", 1000).alias("_num"),
         uniform(seed, "phone_place").alias("_u_phone"),
@@ -85,10 +85,11 @@ def generate_profiles(spark: SparkSession, terms: DataFrame, places: DataFrame,
         draws = draws.withColumn(f"_g_{tag}", F.floor(F.col(f"_u_{tag}") * n_places).cast("long"))
 
     def attach(df, slot_col, field, out):
-        table = weighted_slots(terms, field).withColumnRenamed("slot", f"_s_{out}") \
-            .withColumnRenamed("term", out)
-        return join_checked(df, table, F.col(slot_col) == F.col(f"_s_{out}"), "left",
-                            small_rows=SLOTS).drop(f"_s_{out}")
+        table = weighted_slots(terms, field)
+        size = table.agg(F.count(F.lit(1))).first()[0]
+        table = table.select(F.col("slot").alias(f"_s_{out}"), F.col("term").alias(out))
+        return join_checked(df, table, F.floor(F.col(slot_col) * size).cast("int") == F.col(f"_s_{out}"), "left",
+                            small_rows=size).drop(f"_s_{out}")
 
     df = attach(draws, "_fn", "firstname", "firstname")
     df = attach(df, "_ln", "lastname", "lastname")

@@ -133,12 +133,6 @@ def profile_payload_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("export_row", record_json(list(PAYLOAD_FIELDS)).alias("payload"))
 
 
-def enforce_profile_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which export rows meet the required profile schema, and which fields are NULL."""
-    df = split_by_required(exports(spark, tables_dir), PROFILE_FIELDS)
-    return df.select("export_row", "valid", "null_fields")
-
-
 def export_run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: rows, NULL profile cells, distinct countries and the country ids it wrote.
 

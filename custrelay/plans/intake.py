@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrelay.functions.ids import repeatable_uuid
+from custrelay.functions.json import object_entries
 from custrelay.functions.text import normalized_email, trim_ws
 from custrelay.operators import intake
 from custrelay.operators.sketches import heavy_hitters
@@ -56,8 +57,10 @@ def parse_body_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_body_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Body keys that ingest drops, with near misses of profile field names flagged."""
-    entries = intake.body_entries(intake.accepted_requests(requests_log(spark, tables_dir)))
-    unknown = entries.filter(~F.col("key").isin(*PROFILE_FIELDS))
+    accepted = intake.classify_bodies(requests_log(spark, tables_dir).select("request_id", "body")).filter("accepted")
+    # copies of a request are removed by their keys, so that no body is shuffled
+    keys = accepted.select("request_id", F.explode(object_entries("_value")).alias("key", "_v")).select("request_id", "key")
+    unknown = keys.filter(~F.col("key").isin(*PROFILE_FIELDS)).distinct()
     folded = F.lower(trim_ws("key"))
     return unknown.groupBy("key").agg(F.count(F.lit(1)).alias("requests")).select(
         "key", F.when(folded.isin(*PROFILE_FIELDS), folded).alias("near_field"), "requests")
@@ -65,8 +68,9 @@ def unknown_body_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonstring_field_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted requests whose profile fields hold numbers, booleans, objects or arrays."""
-    types = intake.field_value_types(intake.accepted_requests(requests_log(spark, tables_dir)))
-    return types.filter(F.col("value_type").isin("number", "boolean", "object", "array")) \
+    accepted = intake.classify_bodies(requests_log(spark, tables_dir).select("request_id", "body")).filter("accepted")
+    types = intake.field_value_types(accepted)
+    return types.filter(F.col("value_type").isin("number", "boolean", "object", "array")).distinct() \
         .groupBy("field", "value_type").agg(F.count(F.lit(1)).alias("requests"))
 
 

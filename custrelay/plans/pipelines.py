@@ -33,27 +33,24 @@ def generate_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str, n:
                           seed: int = 0) -> DataFrame:
     """Generate ``n`` profiles, write them as one header CSV file in ``out_dir`` (replaced).
 
-    Returns the rows read back from the CSV, with ``country_id`` as an integer.
+    The rows are computed once, as Parquet.  The CSV file is made from those,
+    and the rows returned never pass through the one task that writes it.
     """
     apply_job_conf(spark)
     terms = read_table(spark, tables_dir, "name_terms")
     places = read_table(spark, tables_dir, "geo_areas")
     profiles = enforce_schema(generate_profiles(spark, terms, places, n, seed), RANKED_PROFILE_SCHEMA)
-    write_csv(profiles, out_dir, single_file=True, mode="overwrite")
-    back = read_csv(spark, out_dir, columns=list(RANKED_PROFILE_SCHEMA.fieldNames()))
-    return back.withColumn("country_id", F.col("country_id").cast("int"))
-
-
-def profiles_to_make(spark: SparkSession, tables_dir: str) -> int:
-    """As many profiles as the export table holds, and at least the 50,000 default."""
-    return max(DEFAULT_PROFILES, read_table(spark, tables_dir, "profile_exports").count())
+    rows_dir = scratch_path(spark, "profile-rows")
+    profiles.write.parquet(rows_dir)
+    rows = spark.read.parquet(rows_dir)
+    write_csv(rows, out_dir, single_file=True, mode="overwrite")
+    return rows
 
 
 def generate_profiles_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles with seed 0, as many as the export table holds (at least 50,000), in a fresh folder."""
+    """50,000 profiles with seed 0, in a fresh folder."""
     apply_job_conf(spark)
-    return generate_profiles_job(spark, tables_dir, scratch_path(spark, "profiles"),
-                                 n=profiles_to_make(spark, tables_dir))
+    return generate_profiles_job(spark, tables_dir, scratch_path(spark, "profiles"))
 
 
 def csv_roundtrip(df: DataFrame, out_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 5, 1, 0, 0, 0)
 
 def store_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The store as it stood at ``as_of`` (UTC) from the snapshot and the put log."""
-    cutoff = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    cutoff = F.timestamp_micros(F.lit(_micros(as_of)))
     return S.apply_puts(_store(spark, tables_dir), _puts(spark, tables_dir), cutoff)
 
 
@@ -169,40 +170,57 @@ def load_warehouse(spark: SparkSession, tables_dir: str, mode: str = "append") -
 DEFAULT_MARK = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 
-def read_mark(spark: SparkSession, mark_dir: str, default_mark: dt.datetime) -> dt.datetime:
-    """The last load's high-water time stored in ``mark_dir``, or ``default_mark``."""
+def _micros(utc: dt.datetime) -> int:
+    return (utc - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+
+def _loads(spark: SparkSession, mark_dir: str) -> DataFrame | None:
+    """``mark, part`` of every finished load, or None before the first."""
     try:
-        row = spark.read.parquet(mark_dir).agg(F.max("mark")).first()
-    except AnalysisException:
-        return default_mark
-    return row[0] if row and row[0] is not None else default_mark
+        return spark.read.schema("mark long, part string").parquet(mark_dir)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def incremental_load(spark: SparkSession, store: DataFrame, table_dir: str, mark_dir: str,
-                     default_mark: dt.datetime = DEFAULT_MARK, staging_dir: str | None = None) -> DataFrame:
-    """Append items written after the stored mark, then advance the mark.
+def loaded_rows(spark: SparkSession, table_dir: str, mark_dir: str) -> DataFrame:
+    """The warehouse table: the rows of all finished loads."""
+    loads = _loads(spark, mark_dir)
+    parts = [r.part for r in loads.select("part").collect()] if loads is not None else []
+    if not parts:
+        raise ValueError(f"no finished load in {mark_dir}")
+    return spark.read.parquet(*(os.path.join(table_dir, p) for p in parts))
 
-    The mark lives in ``mark_dir`` as a one-row Parquet table; it is rewritten
-    only after the append has succeeded, so a failed run is simply repeated
-    and a rerun with the new mark loads nothing.  Returns the appended rows.
+
+def incremental_load(spark: SparkSession, store: DataFrame, table_dir: str, mark_dir: str,
+                     default_mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Append items written after the last load's mark, then record the new mark.
+
+    Each load writes a folder of its own below ``table_dir``.  Only an entry
+    in ``mark_dir``, written afterwards, makes the folder part of the table
+    (``loaded_rows``), so a load that stopped in between is simply repeated
+    and leaves no row twice.  Marks are microseconds since 1970 in UTC,
+    whatever the time zone of the machine; ``default_mark`` is UTC too.
+    Returns the appended rows.
     """
-    mark = read_mark(spark, mark_dir, default_mark)
-    mark_col = F.lit(mark.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-    rows = S.written_since(store.select(*STORE_COLUMNS), mark_col)
-    staging = staging_dir or table_dir.rstrip("/") + "-staging"
-    staged = warehouse.stage(rows, os.path.join(staging, mark.strftime("%Y%m%dT%H%M%S%f")))
-    staged.write.mode("append").parquet(table_dir)
-    newest = staged.agg(F.max("written_at").alias("mark"))
-    if newest.first()["mark"] is not None:
-        newest.write.mode("overwrite").parquet(mark_dir)
-    return staged
+    loads = _loads(spark, mark_dir)
+    last = loads.agg(F.max("mark")).first()[0] if loads is not None else None
+    mark = _micros(default_mark) if last is None else last
+    rows = S.written_since(store.select(*STORE_COLUMNS), F.timestamp_micros(F.lit(mark)))
+    part = f"after-{mark}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(os.path.join(table_dir, part))
+    appended = spark.read.schema(rows.schema).parquet(os.path.join(table_dir, part))
+    newest = appended.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    if newest is not None:
+        spark.createDataFrame([(newest, part)], "mark long, part string").coalesce(1).write.mode("append").parquet(mark_dir)
+    return appended
 
 
 def incremental_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows appended by one incremental load from the default mark."""
     work = scratch_path(spark, "incremental")
-    return incremental_load(spark, _store(spark, tables_dir), os.path.join(work, "customers"),
-                            os.path.join(work, "mark"), staging_dir=os.path.join(work, "staging"))
+    return incremental_load(spark, _store(spark, tables_dir), os.path.join(work, "customers"), os.path.join(work, "mark"))
 
 
 # Items written after 2026-06-01 00:00 UTC.

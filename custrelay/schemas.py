@@ -20,23 +20,6 @@ PAYLOAD_FIELDS = PROFILE_FIELDS + ("country_id",)
 
 # Item of the keyed store and row of the warehouse customers table.
 STORE_COLUMNS = ("id",) + PROFILE_FIELDS + ("country_id", "request_id", "written_at")
-STORE_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType(), False)]
-    + [T.StructField(f, T.StringType(), True) for f in PROFILE_FIELDS]
-    + [T.StructField("country_id", T.StringType(), True),
-       T.StructField("request_id", T.LongType(), True),
-       T.StructField("written_at", T.TimestampType(), True)])
-
-# Delivery ledger and summary.
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("status", T.StringType(), True),
-    T.StructField("payload", T.StringType(), True),
-    T.StructField("status_code", T.IntegerType(), True),
-    T.StructField("error", T.StringType(), True),
-])
-SUMMARY_COLUMNS = ("success_count", "failure_count", "TotalCount")
-
-
 def null_required_fields(required=PROFILE_FIELDS):
     """Array of the names of required fields that are NULL, in field order."""
     return F.filter(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -62,13 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when the session names none, as in local runs and tests, a fresh
-    folder is made and registered as the checkpoint folder.
+    Only when a local session names none, as in tests, a fresh folder is made
+    and registered as the checkpoint folder; on a cluster that is an error,
+    since each machine would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise RuntimeError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
         root = tempfile.mkdtemp(prefix="custrelay-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

@@ -42,11 +42,6 @@ def load(df: DataFrame, staging_dir: str, table: str, mode: str = "append",
         staged.write.mode(mode).saveAsTable(table)
 
 
-def read_table_dir(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read a warehouse table held in a folder."""
-    return spark.read.parquet(table_dir)
-
-
 def replace_contents(df: DataFrame, new_dir: str) -> str:
     """Write ``df`` as the new contents of a folder-held table, as a new version.
 

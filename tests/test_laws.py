@@ -1,8 +1,10 @@
 """Laws of the store, warehouse, schema and sampling jobs, including hot keys."""
 
 import os
+import time
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from custrelay.operators.customers import dedupe_by_email, stratified_sample
@@ -12,7 +14,10 @@ from custrelay.sources import warehouse
 from custrelay.sources.keyed import put_items
 
 
-def test_incremental_rerun_loads_nothing(spark, sf001, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_incremental_rerun_loads_nothing(spark, sf001, tmp_path, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
     items = spark.read.parquet(f"{sf001}/stored_customers.parquet")
     table, mark = str(tmp_path / "customers"), str(tmp_path / "mark")
     first = store.incremental_load(spark, items, table, mark).count()
@@ -20,7 +25,18 @@ def test_incremental_rerun_loads_nothing(spark, sf001, tmp_path):
     pdf = items.toPandas()
     assert first == int((pdf.written_at > pd.Timestamp("2026-06-01")).sum()) > 0
     assert again == 0
-    assert spark.read.parquet(table).count() == first
+    assert store.loaded_rows(spark, table, mark).count() == first
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_stopped_incremental_load_is_repeated_without_copies(spark, sf001, tmp_path):
+    items = spark.read.parquet(f"{sf001}/stored_customers.parquet")
+    table = str(tmp_path / "customers")
+    # a load whose mark was lost, as if it had stopped before writing it
+    store.incremental_load(spark, items, table, str(tmp_path / "lost"))
+    n = store.incremental_load(spark, items, table, str(tmp_path / "mark")).count()
+    assert store.loaded_rows(spark, table, str(tmp_path / "mark")).count() == n
 
 
 def test_warehouse_append_and_overwrite(spark, sf001, tmp_path):

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from custrelay.functions.json import record_json
@@ -60,3 +61,12 @@ def test_seen_filter_error_bound(spark, tmp_path):
     passed = spark.read.parquet(out)
     assert passed.count() == passed.select("request_id").distinct().count()
     assert passed.count() >= 0.99 * n
+
+
+def test_overfull_seen_filter_fails_instead_of_losing_requests(spark, tmp_path):
+    rows = spark.range(0, 20_000).selectExpr("id AS request_id", "current_timestamp() AS received_at",
+                                             "CAST(NULL AS timestamp) AS sent_at", "'web-form' AS source", "'{}' AS body")
+    rows.write.parquet(str(tmp_path / "src"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "src"))
+    with pytest.raises(Exception, match="larger expected_requests"):
+        S.run_seen_request_filter(stream, str(tmp_path / "work"), expected_requests=5000, buckets=4)
