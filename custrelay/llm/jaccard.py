@@ -16,16 +16,22 @@ way until they are small. A crowd of near copies cannot be divided: there,
 points that are linked already need no comparison with each other, and only the
 others serve as pivots against all.
 
+A region that fits into a task is joined there. Larger ones take the same steps
+as Spark jobs: their points are dealt into slices, each slice meets all pivots,
+and cells that fit go back to single tasks. No task holds more than the pivots
+and the points at hand.
+
 Everything is exact but for collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custrelay.llm import textarrays as ta
@@ -37,6 +43,10 @@ PERCENT = 80
 PIVOTS = 8
 # Cells of so many points are joined directly.
 FEW = 24
+# Shingles of a region that one task joins; each takes about 50 bytes there.
+TASK_SHINGLES = 1 << 23
+# Most pivots that a large region is compared with at a time.
+MOST_PIVOTS = 2048
 
 
 def shingle_sets(texts: ta.Texts, words: int) -> list[np.ndarray]:
@@ -90,6 +100,11 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def divides(largest, copies, points):
+    """Whether cells are worth their copies: the size of the largest, of all together, and of the whole."""
+    return (largest < 0.7 * points) & (copies < 1.5 * points)
+
+
 class Region:
     """The points of one region and which of them are linked so far."""
 
@@ -125,7 +140,7 @@ class Region:
             pivots = points[:: len(points) // PIVOTS][:PIVOTS]
             far = np.stack([self.compare(p, points, flat, begins) for p in pivots])
             cells = far <= far.min(axis=0) + 2 * self.reach
-            if cells.sum(axis=1).max() < 0.7 * len(points) and cells.sum() < 1.5 * len(points):
+            if divides(cells.sum(axis=1).max(), cells.sum(), len(points)):
                 for cell in cells:
                     self.join(points[cell])
                 return
@@ -169,14 +184,130 @@ def _join_regions(words: int, percent: int):
     return run
 
 
-def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def _join_small(cells: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, component`` for the points of cells (``cell, node, text``) that each fit into a task."""
+    return cells.select("cell", "node", "text").repartition("cell").sortWithinPartitions("cell", "node") \
+        .mapInArrow(_join_regions(words, percent), "node long, component long")
+
+
+class Pivots:
+    """Points that all others of their cell are compared with."""
+
+    def __init__(self, nodes: list[int], sets: list[np.ndarray], percent: int):
+        self.nodes, self.percent = np.array(nodes), percent
+        self.universe = np.unique(np.concatenate(sets))
+        self.sets = [np.searchsorted(self.universe, s) for s in sets]
+
+    def compare(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For each point and pivot: whether they link, and whether the point belongs into the pivot's cell."""
+        sizes, flat = np.array([len(s) for s in sets]), np.concatenate(sets)
+        at = np.searchsorted(self.universe, flat)
+        at[self.universe[np.minimum(at, len(self.universe) - 1)] != flat] = len(self.universe)
+        begins, linked, far = np.cumsum(sizes) - sizes, [], []
+        for pivot in self.sets:
+            marks = np.zeros(len(self.universe) + 1, np.int64)
+            marks[pivot] = 1
+            shared = np.add.reduceat(marks[at], begins)
+            union = sizes + len(pivot) - shared
+            linked.append(100 * shared >= self.percent * union)
+            far.append(1 - shared / union)
+        far = np.stack(far, axis=1)
+        return np.stack(linked, axis=1), far <= far.min(axis=1, keepdims=True) + 2 * (1 - self.percent / 100 + 1e-9)
+
+
+_COMPARED = "cell long, node long, n_shingles long, text string, linked array<long>, near array<long>"
+
+
+def _compare_with_pivots(words: int, percent: int):
+    """Compares slices of cells, whose pivots come first, with these; rows as ``_COMPARED`` says."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, found, pivots, last = None, {}, None, None
+        for texts in ta.slices(batches):
+            cells, slices, chosen, nodes = (texts.rows.column(i).to_pylist() for i in range(4))
+            sets = shingle_sets(texts, words)
+            valid = [i for i, s in enumerate(sets) if len(s) and set_signature(s) == nodes[i]]
+            for (cell, part, pivot), rows in groupby(valid, lambda i: (cells[i], slices[i], chosen[i])):
+                if (cell, part) != place:
+                    place, found, pivots, last = (cell, part), {}, None, None
+                if pivot:
+                    found |= {nodes[i]: sets[i] for i in rows}
+                    continue
+                pivots = pivots or Pivots(list(found), list(found.values()), percent)
+                once = []
+                for i in rows:
+                    if nodes[i] != last:
+                        once.append(i)
+                        last = nodes[i]
+                if once:
+                    lists = [pa.array([pivots.nodes[m] for m in marks], pa.list_(pa.int64()))
+                             for marks in pivots.compare([sets[i] for i in once])]
+                    points = texts.rows.select(["cell", "node", "n_shingles", "text"]).take(pa.array(once))
+                    yield pa.RecordBatch.from_arrays([*points.columns, *lists], [*points.schema.names, "linked", "near"])
+
+    return run
+
+
+def _join_large(cells: DataFrame, words: int, percent: int, task_shingles: int) -> DataFrame:
+    """``node, component`` for linked points of cells (``cell, node, n_shingles, text``) of any size.
+
+    Each round compares every point of a cell with some pivots. Then the cell is
+    divided, if its points lie far enough apart. Otherwise it stays as it is
+    until all points outside its largest component have been pivots.
+    """
+    cells = written(cells, "large-cells")
+    waiting, spent, links, pivots = cells.select("cell", "node").distinct(), None, None, PIVOTS
+    while True:
+        order = Window.partitionBy("cell").orderBy(F.xxhash64("node"), "node")
+        chosen = written(waiting.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= pivots)
+                         .select("cell", "node", F.lit(True).alias("pivot")), "pivots")
+        if chosen.isEmpty():
+            return links
+        spent = chosen if spent is None else spent.unionByName(chosen)
+        slices = written(cells.join(chosen.select("cell").distinct(), "cell", "left_semi").groupBy("cell").agg(
+            F.ceil(F.sum("n_shingles") / task_shingles).alias("slices")), "slices")
+        own = F.struct(F.pmod(F.xxhash64("node"), "slices").alias("slice"), F.lit(False).alias("pivot"))
+        everywhere = F.transform(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1),
+                                 lambda s: F.struct(s.alias("slice"), F.lit(True).alias("pivot")))
+        dealt = cells.join(slices, "cell").join(chosen, ["cell", "node"], "left").select(
+            "cell", "node", "n_shingles", "text",
+            F.explode(F.when(F.col("pivot"), F.concat(F.array(own), everywhere)).otherwise(F.array(own))).alias("place"))
+        compared = written(
+            dealt.select("cell", "place.slice", "place.pivot", "node", "n_shingles", "text").repartition("cell", "slice")
+            .sortWithinPartitions("cell", "slice", F.desc("pivot"), "node")
+            .mapInArrow(_compare_with_pivots(words, percent), _COMPARED), "compared")
+
+        sizes = compared.select("cell", F.explode("near").alias("pivot")).groupBy("cell", "pivot").agg(F.count(F.lit(1)).alias("n")) \
+            .groupBy("cell").agg(F.max("n").alias("largest"), F.sum("n").alias("copies"))
+        divided = written(compared.groupBy("cell").agg(F.count(F.lit(1)).alias("points")).join(sizes, "cell").select(
+            "cell", divides(F.col("largest"), F.col("copies"), F.col("points")).alias("divided")), "divided-cells")
+        inner = F.transform("near", lambda p: F.xxhash64("cell", p))
+        cells = compared.join(divided, "cell").select(
+            F.explode(F.when(F.col("divided"), inner).otherwise(F.array("cell"))).alias("cell"), "node", "n_shingles", "text")
+        fits = written(cells.groupBy("cell").agg((F.sum("n_shingles") <= task_shingles).alias("fits")), "cell-sizes")
+
+        pairs = compared.select("node", F.explode("linked").alias("component")).unionByName(
+            _join_small(cells.join(fits.filter("fits"), "cell", "left_semi"), words, percent))
+        pairs = pairs if links is None else pairs.unionByName(links)
+        links = written(connected_components(pairs.select(F.col("node").alias("src"), F.col("component").alias("dst"))), "links")
+        cells = cells.join(fits.filter("NOT fits"), "cell", "left_semi")
+        known = written(cells.select("cell", "node").join(links, "node", "left").select(
+            "cell", "node", F.coalesce("component", "node").alias("component")), "known-links")
+        main = known.groupBy("cell", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("cell").agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"))
+        waiting = known.join(main, "cell").filter("component <> main").join(spent, ["cell", "node"], "left_anti").select("cell", "node")
+        pivots = min(4 * pivots, MOST_PIVOTS)
+
+
+def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
+                   task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     Two rows link if the shared shingles of ``words`` words are at least
     ``percent`` percent of all shingles of both. ``component_id`` is the
     smallest id that links lead to. Rows without words have no shingles and are
     a group of their own. Rows with a null id link only to rows with an equal
-    set of shingles.
+    set of shingles. Regions of more than ``task_shingles`` shingles are joined
+    by many tasks; the result is the same.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in ta.slices(batches):
@@ -190,19 +321,24 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = written(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long, parts array<long>"), "shingle-sets")
     points = written(described.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts")), "points")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")), "points")
 
     # every point of a part is tied to the smallest one there
     parts = points.filter("doc_id IS NOT NULL").select("node", F.explode("parts").alias("part"))
     hubs = written(parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
                    .filter("hub < _last").drop("_last"), "shared-parts")
     ties = parts.join(hubs, "part").filter("node <> hub").select(F.col("hub").alias("src"), F.col("node").alias("dst")).distinct()
-    regions = written(connected_components(ties).join(points.select("node", "doc_id"), "node")
-                      .select("doc_id", "node", F.col("component").alias("region")), "regions")
+    regions = written(connected_components(ties).join(points.select("node", "doc_id", "n_shingles"), "node")
+                      .select("doc_id", "node", "n_shingles", F.col("component").alias("cell")), "regions")
+    large = written(regions.groupBy("cell").agg(F.sum("n_shingles").alias("n")).filter(F.col("n") > task_shingles)
+                    .select("cell"), "large-regions")
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        return maybe_in(rows, "doc_id", members).join(members, "doc_id").select("cell", "node", "n_shingles", "text")
 
-    members = maybe_in(rows, "doc_id", regions).join(regions, "doc_id").select("region", "node", "text").repartition("region") \
-        .sortWithinPartitions("region", "node")
-    linked = written(members.mapInArrow(_join_regions(words, percent), "node long, component long"), "linked-points")
+    linked = written(_join_small(with_texts(regions.join(large, "cell", "left_anti")), words, percent), "linked-points")
+    if not large.isEmpty():
+        linked = linked.unionByName(_join_large(with_texts(regions.join(large, "cell", "left_semi")), words, percent, task_shingles))
     smallest = points.select("node", "doc_id").join(linked, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = written(linked.join(smallest, "component").select("node", "component_id"), "groups")
     alone = points.select("node", F.col("doc_id").alias("_first"))

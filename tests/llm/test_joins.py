@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from custrelay.llm import jaccard, tables, url_rules, vector_search, warc
+from custrelay.llm import jaccard, tables, textarrays, url_rules, vector_search, warc
 
 
 def shingles(text, n):
@@ -40,6 +41,27 @@ def test_groups_of_edited_copies(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(texts, words, percent)
 
 
+def test_cell_larger_than_a_task(spark):
+    rng = random.Random(17)
+    texts = []
+    for centre in range(3):  # crowds whose edges do not link with each other, with half of their words in common
+        words = [f"s{i}" for i in range(60)] + [f"c{centre}-{i}" for i in range(60)]
+        for _ in range(25):
+            copy = list(words)
+            for _ in range(rng.randrange(5)):
+                copy[rng.randrange(len(copy))] = f"n{rng.randrange(9999)}"
+            texts.append(" ".join(copy))
+    texts = sorted(set(texts))
+    sets = [s for part in textarrays.of_column(pa.array(texts)) for s in jaccard.shingle_sets(part, 4)]
+    nodes = [jaccard.set_signature(s) for s in sets]
+    cells = spark.createDataFrame([(1, n, len(s), t) for n, s, t in zip(nodes, sets, texts)],
+                                  "cell long, node long, n_shingles long, text string")
+    linked = {r.node: r.component for r in jaccard._join_large(cells, 4, 85, 2000).collect()}
+    first = {}
+    got = [first.setdefault(linked.get(n, n), i) for i, n in enumerate(nodes)]
+    assert got == [group for _, group in plain_groups(dict(enumerate(texts)), 4, 85).values()]
+
+
 def test_crowded_region_is_joined_exactly():
     rng = np.random.default_rng(12)
     centres = [rng.choice(1 << 40, 60, replace=False).astype(np.uint64) for _ in range(4)]
