@@ -27,6 +27,8 @@ GROUP_DOCUMENTS = 4096
 GROUP_PIECES = 4 * GROUP_DOCUMENTS
 _ID = np.dtype("<u4")
 _TEXTS = 256
+# Ids cross the shuffle compressed, in which they take a third less room there.
+_CODEC = "zstd"
 
 
 class FirstFit:
@@ -64,12 +66,14 @@ def first_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], li
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = END_ID,
+                  codec: str | None = None) -> DataFrame:
     """Pieces of at most ``length`` ids, with the columns of ``docs`` other than ``text``.
 
     Each document ends with ``end_id``; a null text is only that. ``ids`` holds
     little-endian unsigned 32-bit numbers, ``start`` the document's ids before
-    the piece, ``doc_tokens`` all of its ids.
+    the piece, ``doc_tokens`` all of its ids. With a ``codec`` of Arrow, each
+    piece's ids are compressed.
     """
     columns = [c for c in docs.columns if c != "text"]
     end = np.array([end_id], _ID).tobytes()
@@ -89,9 +93,12 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, en
                         start.append(at // _ID.itemsize)
                         total.append(len(ids) // _ID.itemsize)
                         pieces.append(ids[at:at + width])
+                sizes = [len(p) // _ID.itemsize for p in pieces]
+                if codec:
+                    pieces = [pa.compress(p, codec, asbytes=True) for p in pieces]
                 kept = part.select(columns).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(start, pa.int64()), pa.array([len(p) // _ID.itemsize for p in pieces], pa.int64()),
+                    [*kept.columns, pa.array(start, pa.int64()), pa.array(sizes, pa.int64()),
                      pa.array(total, pa.int64()), pa.array(pieces, pa.binary())],
                     names=[*columns, "start", "length", "doc_tokens", "ids"])
 
@@ -101,9 +108,12 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, en
 
 def _pack(length: int):
     def number(rows: pa.RecordBatch, group: int, first: int) -> tuple[pa.RecordBatch, int]:
-        bins, offsets = first_fit_decreasing(rows.column(rows.schema.get_field_index("length")).to_pylist(), length)
-        ids = pa.array([(group << 32) + first + b for b in bins], pa.int64())
-        return pa.RecordBatch.from_arrays([*rows.columns[1:], ids, pa.array(offsets, pa.int64())],
+        sizes = rows.column(rows.schema.get_field_index("length")).to_pylist()
+        bins, offsets = first_fit_decreasing(sizes, length)
+        sequences = pa.array([(group << 32) + first + b for b in bins], pa.int64())
+        ids = pa.array([pa.decompress(p.as_buffer(), n * _ID.itemsize, _CODEC, asbytes=True)
+                        for p, n in zip(rows.column(rows.schema.get_field_index("ids")), sizes)], pa.binary())
+        return pa.RecordBatch.from_arrays([*rows.columns[1:-1], ids, sequences, pa.array(offsets, pa.int64())],
                                           [*rows.schema.names[1:], "sequence_id", "offset"]), first + max(bins) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +162,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
     groups = max(1, -(-docs.count() // group_documents))
     rows = docs.select(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)).cast("long").alias("grp"),
                        F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = cut_documents(rows, tokenizer_file, length, end_id)
+    pieces = cut_documents(rows, tokenizer_file, length, end_id, _CODEC)
     dealt = pieces.repartition("grp").sortWithinPartitions("grp", "doc_id", "start", "doc_tokens")
     return dealt.mapInArrow(_pack(length), f"{_PIECE}, sequence_id long, offset long")
