@@ -19,11 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from custrelay.session import cut_lineage
 
-# Largest number of rows a small side may have to be broadcast to every task.
+# Most rows and bytes a small side may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _LOCAL_INDEX_MASK = (1 << 33) - 1
 
@@ -41,16 +43,25 @@ def local_row_index() -> Column:
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  small_rows: int | None = None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when its row count is known to be under the limit.
-
-    ``small_rows`` is the caller's proven bound; without one the rows are
-    counted.  Above the limit the planner's shuffle join is used, with
-    adaptive skew handling splitting hot keys.
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Join, broadcasting ``small`` only when its size is known to be under both limits.
+
+    ``small_rows`` is the caller's proven bound for a table of short values;
+    without one the rows and the bytes of their text are added up.  Above a
+    limit the planner's shuffle join is used, with adaptive skew handling
+    splitting hot keys.
     """
-    rows = small.count() if small_rows is None else small_rows
-    side = F.broadcast(small) if rows <= max_broadcast_rows else small
-    return big.join(side, on, how)
+    rows, text = (small_rows, 0) if small_rows is not None else _size(small)
+    fits = rows <= max_broadcast_rows and text <= max_broadcast_bytes
+    return big.join(F.broadcast(small) if fits else small, on, how)
+
+
+def _size(df: DataFrame) -> tuple[int, int]:
+    """Number of rows, and of bytes in all their text columns."""
+    text = [F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)).cast("long") for f in df.schema if isinstance(f.dataType, StringType)]
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(sum(text, F.lit(0).cast("long")))).first()
+    return rows, size or 0
 
 
 def dense_rank_distinct(keys: DataFrame, key: str, rank_col: str,

@@ -26,10 +26,8 @@ def scan_items(spark: SparkSession, *folders: str, fmt: str = "parquet", options
     return reader.load(list(folders))
 
 
-def latest_per_id(items: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
-    """One item per id: the one with the greatest ``order_cols`` (any one if none)."""
-    if not order_cols:
-        return items.dropDuplicates(["id"])
+def latest_per_id(items: DataFrame, order_cols: list[str]) -> DataFrame:
+    """One item per id: the one with the greatest ``order_cols``."""
     others = [c for c in items.columns if c != "id"]
     best = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                           *[F.col(c).alias(c) for c in others])).alias("_best")
@@ -52,8 +50,10 @@ def put_items(spark: SparkSession, items: DataFrame, out_dir: str, base_dir: str
 
     Repeated ids in ``items`` keep the last by ``order_cols``; with
     ``unique_ids`` (for example freshly generated UUIDs) that step and its
-    shuffle are skipped.  Returns ``out_dir``.
+    shuffle are skipped.  One of the two must be given.  Returns ``out_dir``.
     """
+    if not (order_cols or unique_ids):
+        raise ValueError("order_cols must say which of several items with one id is the last")
     new = items if unique_ids else latest_per_id(items, order_cols)
     if base_dir is None:
         result = new

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from custrelay.operators.grouped import dense_rank_distinct, sequence_within_key, top_k_per_group
+from custrelay.operators.grouped import dense_rank_distinct, join_checked, sequence_within_key, top_k_per_group
 from custrelay.operators.ranking import dense_rank_id
 
 
@@ -55,3 +55,14 @@ def test_top_k_per_group_plan_limits_before_shuffle(spark):
                          for i, v in enumerate(sorted([x for x in range(5000) if x % 3 == g], reverse=True)[:4]))
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_wide_small_side_is_not_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = spark.range(50).selectExpr("id", "repeat('x', 100) AS note")
+        plans = [join_checked(spark.range(100), small, "id", max_broadcast_bytes=most)._jdf.queryExecution()
+                 .executedPlan().toString() for most in (5000, 4999)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ["BroadcastHashJoin" in p for p in plans] == [True, False]
