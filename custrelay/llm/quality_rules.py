@@ -31,8 +31,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Languages and sources with fewer rows are judged together, see group_names.
 MIN_GROUP_ROWS = 200
-# Share of a group's rows that an estimate is made from.
-CORE_SHARE = 0.75
+# Share of a group's rows that an estimate is made from. With half of them, it
+# holds as long as fewer than half of the texts are bad.
+CORE_SHARE = 0.5
 STEPS = 4
 # Share of normally distributed rows that the distance limit would reject.
 TAIL = 1e-6

@@ -52,6 +52,15 @@ def test_quality_rules_reject_far_texts_only(spark):
     assert kept == {r[0] for r in plain}
 
 
+def test_quality_rules_hold_where_many_texts_are_bad(spark):
+    # made-up texts; two in five are noisy, each in its own way
+    plain = [(i, " ".join(f"w{(i * 37 + j * j) % 991}" for j in range(60 + i % 90)), "en", "a") for i in range(300)]
+    noisy = [(1000 + i, plain[i][1].replace(" ", " " + "#" * (2 + i % 5) + " "), "en", "a") for i in range(200)]
+    docs = spark.createDataFrame(plain + noisy, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judge_documents(docs).filter("kept").collect()}
+    assert kept == {r[0] for r in plain}
+
+
 def test_resampling_keeps_text_like_the_target(spark, sf001):
     docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
     rows = importance.resample_documents(docs, labels).join(labels, "doc_id")
