@@ -57,8 +57,10 @@ def best_in_shard(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids
         least, most = np.sort(block * ends[:, None], axis=0)  # of each term's part in a score
         order = np.argsort(least - most, axis=1, kind="stable")
         known = np.full(len(block), -np.inf)
-        if len(ids) > k:  # one more than k, as a query's own vector may be among them
-            known = _kth_largest(block @ terms[:, :max(k + 1, len(ids) // 8)], k + 1)
+        if len(ids) > k:
+            some = slice(max(k + 1, len(ids) // 8))
+            is_own = ids[some] == own[at:at + TOGETHER, None]
+            known = _kth_largest(np.where(is_own, -np.inf, block @ terms[:, some]), k)
         bounds = np.take_along_axis(most - least, order, axis=1)
         tails = np.cumsum(bounds[:, ::-1], axis=1)[:, ::-1]
         spare = np.minimum(known - least.sum(axis=1), SMALL * known)

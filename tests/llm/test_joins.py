@@ -128,6 +128,17 @@ def test_search_against_all_products(spark):
     assert vector_search.search_largest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_with_repeated_query_rows():
+    rng = np.random.default_rng(18)
+    for copies, others in ((2, 20), (3, 500), (90, 500)):
+        vectors = rng.integers(-20, 20, (copies + others, 8)).astype(float)
+        vectors[:copies] = 30
+        ids = np.maximum(np.arange(copies + others) - copies + 1, 0)
+        (at, scores), = vector_search.best_in_shard(vectors[:1], ids[:1], vectors, ids, 20)
+        want = sorted((-s, i) for s, i in zip(vectors @ vectors[0], ids) if i)[:20]
+        assert list(zip(-scores, ids[at])) == want
+
+
 def test_longest_url_rule_wins(spark):
     hosts = ["org", "a.org", "b.a.org", "xa.org", "com", "A.com", "c.a.com", ""]
     rng = random.Random(15)
