@@ -347,9 +347,23 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 
 def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the smallest id stays.
+    """``docs`` without near copies: of each group one row stays, with the smallest id that is not null.
 
-    Rows with a null id stay, and so do all rows that repeat an id that stays.
+    Rows are told apart by id and text together, so an id that is repeated with
+    another text loses only the copy. Of rows that agree in both, one stays,
+    also if they have no words or no id.
     """
-    copies = written(similar_groups(docs, words, percent).filter("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(key.alias("doc_id"), "text"), words, percent)
+    members = written(groups.groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first("component_id").alias("component"), F.count(F.lit(1)).alias("rows")), "group-members")
+    ids = docs.groupBy(key.alias("_key")).agg(F.first("doc_id").alias("doc_id"))
+    stay = members.join(ids, "_key").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).getField("_key").alias("_key"))
+    copies = written(members.join(stay, "_key", "left_anti").select("_key"), "near-copies")
+    repeated = written(members.filter("rows > 1").join(copies, "_key", "left_anti").select("_key"), "repeated-rows")
+    kept = docs.withColumn("_key", key).join(copies, "_key", "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)

@@ -104,6 +104,16 @@ def test_groups_of_odd_rows(odd_docs, no_docs):
     assert jaccard.one_of_each_group(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (2, text("a") + " end"), (2, text("b")), (3, text("c")), (3, text("c")), (None, text("a") + " more"),
+            (None, text("d")), (None, text("d")), (None, text("d") + " end"), (4, ""), (4, ""), (5, ""), (6, None)]
+    kept = jaccard.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "")[:2]) for r in kept if r.doc_id) == \
+        [(1, "a0"), (2, "b0"), (3, "c0"), (4, ""), (5, ""), (6, "")]
+    assert [r.text[:2] for r in kept if r.doc_id is None] == ["d0"]
+
+
 def test_membership_filter_loses_no_member(spark):
     members = spark.range(0, 3000, 3).withColumnRenamed("id", "k")
     passed = {r.k for r in tables.maybe_in(spark.range(3000).withColumnRenamed("id", "k"), "k", members).collect()}
