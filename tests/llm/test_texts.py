@@ -110,7 +110,10 @@ def test_languages_of_odd_rows(odd_docs, no_docs):
     for r in rows:
         letters = r.text is not None and any(c.isalpha() for c in r.text)
         assert (r.lang_pred != "und") == letters and 0 <= r.score <= 1
-    assert language.documents_in_a_language(odd_docs, language.fit_languages(no_docs)).count() == 0
+    with_letters = sorted(str(r.doc_id) for r in rows if r.lang_pred != "und")
+    for known in (model, language.fit_languages(no_docs)):
+        kept = language.documents_in_a_language(odd_docs, known)
+        assert kept.columns == odd_docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == with_letters
 
 
 def random_texts(seed, extra=()):
