@@ -30,11 +30,12 @@ DEFAULT_PROFILES = 50_000
 
 
 def generate_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str, n: int = DEFAULT_PROFILES,
-                          seed: int = 0) -> DataFrame:
+                          seed: int = 0, single_file: bool = True) -> DataFrame:
     """Generate ``n`` profiles, write them as one header CSV file in ``out_dir`` (replaced).
 
     The rows are computed once, as Parquet.  The CSV file is made from those,
     and the rows returned never pass through the one task that writes it.
+    Without ``single_file`` many tasks write a file each.
     """
     apply_job_conf(spark)
     terms = read_table(spark, tables_dir, "name_terms")
@@ -43,7 +44,7 @@ def generate_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str, n:
     rows_dir = scratch_path(spark, "profile-rows")
     profiles.write.parquet(rows_dir)
     rows = spark.read.parquet(rows_dir)
-    write_csv(rows, out_dir, single_file=True, mode="overwrite")
+    write_csv(rows, out_dir, single_file=single_file, mode="overwrite")
     return rows
 
 
@@ -186,7 +187,7 @@ def chain(spark: SparkSession, tables_dir: str, transport: http.TransportFactory
     Returns the warehouse table.
     """
     profiles_dir = os.path.join(work_dir, "profiles")
-    generate_profiles_job(spark, tables_dir, profiles_dir, n, seed)
+    generate_profiles_job(spark, tables_dir, profiles_dir, n, seed, single_file=False)
     sent = deliver_csv(spark, profiles_dir, transport, os.path.join(work_dir, "delivery"))
     ledger = spark.read.parquet(sent["outcomes"]).filter(F.col("status") == "success")
     received = ledger.select(F.monotonically_increasing_id().alias("request_id"), F.col("payload").alias("body"))

@@ -109,3 +109,9 @@ def test_empty_summary_is_zero(spark):
     from custrelay.operators.delivery import overall_summary
     empty = spark.createDataFrame([], "status string")
     assert tuple(overall_summary(empty).first()) == (0, 0, 0)
+
+
+def test_chain_writes_profiles_in_many_parts(spark, sf0001, tmp_path):
+    table = pipelines.chain(spark, sf0001, Recorder(str(tmp_path / "received")), str(tmp_path / "chain"), n=2000)
+    assert table.count() == 2000
+    assert len(list((tmp_path / "chain" / "profiles").glob("part-*.csv"))) > 1
