@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, jaccard, language, mixing, packing, quality_rules, tokens, url_rules, vector_search, warc
+from custrelay.llm import (divergence, importance, jaccard, language, mixing, neighbours, packing, quality_rules, spelling,
+                           tokens, url_rules, vector_search, warc)
 from custrelay.llm.tables import written
 from custrelay.session import read_table, scratch_path
 
@@ -84,3 +85,19 @@ def revisit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     return jaccard.similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products found by hashing, for every twentieth vector."""
+    vectors = neighbours.usable_vectors(read_table(spark, tables_dir, "embeddings"))
+    return neighbours.search_nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the common form that it is a variant of."""
+    return spelling.group_spellings(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))

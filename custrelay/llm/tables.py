@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrelay.session import scratch_path
@@ -19,6 +19,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Intermediate tables of one run, removed together as soon as the run's result is written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, scratch_path(spark, "work")
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a table of this run and read it back; ``name`` must be new."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the folder that this object made, with all its tables."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 # Bits of a membership filter, in rows of 2**15 bits; 4 MB in all.
 FILTER_BITS = 1 << 25
 

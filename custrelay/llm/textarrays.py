@@ -129,3 +129,10 @@ def windows(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndar
         out += hashes[i:n + i]
     whole = owner[:n] == owner[width - 1:]
     return mix(out[whole]), owner[:n][whole]
+
+
+def copied(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts ``data[start:start + size]`` as an Arrow column."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    held = data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.large_utf8(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(held)]).cast(pa.string())
