@@ -75,7 +75,7 @@ def _safe(send: SendFn):
     return call
 
 
-def _send_batches(factory: TransportFactory, payload_col: str, concurrency: int):
+def _send_batches(factory: TransportFactory, payload_col: str, concurrency: int, keep: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from concurrent.futures import ThreadPoolExecutor
 
@@ -85,7 +85,7 @@ def _send_batches(factory: TransportFactory, payload_col: str, concurrency: int)
             for pdf in batches:
                 payloads = list(pdf[payload_col])
                 results = list(pool.map(send, payloads)) if pool else [send(p) for p in payloads]
-                yield pd.DataFrame({"payload": pdf[payload_col],
+                yield pd.DataFrame({**{c: pdf[c] for c in keep}, "payload": pdf[payload_col],
                                     "status_code": pd.array([r[0] for r in results], dtype="Int32"),
                                     "error": [r[1] for r in results]})
         finally:
@@ -95,15 +95,17 @@ def _send_batches(factory: TransportFactory, payload_col: str, concurrency: int)
 
 
 def send_rows(df: DataFrame, factory: TransportFactory, payload_col: str = "payload",
-              concurrency: int = 1) -> DataFrame:
+              concurrency: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """POST every row's ``payload_col`` once; one outcome row per input row.
 
-    Only the payload column crosses into Python (Arrow batches).  Failed
+    Only the payload and the columns to ``keep`` cross into Python (Arrow batches).  Failed
     requests become outcome rows, never job failures.  With ``concurrency``
     above 1 each task keeps that many requests in flight (threads sharing the
     transport, which must then be thread-safe); every row is still sent once.
     """
-    return df.select(payload_col).mapInPandas(_send_batches(factory, payload_col, concurrency), OUTCOME_SCHEMA)
+    kept = T.StructType([df.schema[c] for c in keep])
+    return df.select(*keep, payload_col).mapInPandas(_send_batches(factory, payload_col, concurrency, keep),
+                                                     T.StructType(kept.fields + OUTCOME_SCHEMA.fields))
 
 
 def post_partitions(df: DataFrame, factory: TransportFactory, payload_col: str = "payload") -> None:
