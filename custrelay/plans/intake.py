@@ -11,6 +11,7 @@ from custrelay.functions.ids import repeatable_uuid
 from custrelay.functions.json import object_entries
 from custrelay.functions.text import normalized_email, trim_ws
 from custrelay.operators import intake
+from custrelay.operators.recovery import recovered_customers
 from custrelay.operators.sketches import heavy_hitters
 from custrelay.schemas import PROFILE_FIELDS
 from custrelay.session import apply_job_conf, read_table, scratch_path
@@ -180,6 +181,33 @@ def ingest_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["outcomes"]).select(*intake.OUTCOME_COLUMNS)
 
 
+def reprocess_quarantine_job(spark: SparkSession, quarantine_dir: str, store_dir: str, work_dir: str) -> dict:
+    """Store the customers that quarantined bodies still hold; all other bodies stay in quarantine.
+
+    Returns the folders written under ``work_dir``: ``recovered`` (see
+    ``operators.recovery``, with the new ``id`` of each customer), the next
+    version of the ``store`` and that of the ``quarantine``.
+    """
+    apply_job_conf(spark)
+    paths = {name: os.path.join(work_dir, name) for name in ("recovered", "store", "quarantine")}
+    quarantined = spark.read.parquet(quarantine_dir)
+    # ids are random: they are written before store and quarantine read them
+    intake.assign_ids(recovered_customers(quarantined)).write.mode("errorifexists").parquet(paths["recovered"])
+    recovered = spark.read.parquet(paths["recovered"])
+    items = intake.stored_items(recovered.withColumn("accepted", F.lit(True)))
+    put_items(spark, items, paths["store"], base_dir=store_dir, unique_ids=True)
+    quarantined.join(recovered.select("request_id").distinct(), "request_id", "left_anti") \
+        .write.mode("errorifexists").parquet(paths["quarantine"])
+    return paths
+
+
+def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers recovered from the bodies that the intake of the whole request log rejected."""
+    taken = ingest_bodies_job(spark, tables_dir)
+    paths = reprocess_quarantine_job(spark, taken["quarantine"], taken["store"], scratch_path(spark, "reprocess"))
+    return spark.read.parquet(paths["recovered"]).select("request_id", "part", "form", *PROFILE_FIELDS)
+
+
 def build_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The endpoint's reply for every logged request.
 
