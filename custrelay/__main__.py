@@ -4,7 +4,7 @@
     spark-submit --py-files custrelay.zip custrelay/__main__.py plans.delivery.redeliver_failed /data/tables /data/out/r
 
 The job is named by its dotted path under ``custrelay`` (any function of
-``(spark, tables_dir)`` in ``plans`` or ``streaming.jobs``); its DataFrame is
+``(spark, tables_dir)`` in ``plans`` or a module ``jobs``); its DataFrame is
 written to a new Parquet folder (an existing folder is an error).
 """
 
@@ -15,14 +15,12 @@ import importlib
 
 from custrelay.session import build_session
 
-JOB_PACKAGES = ("plans", "streaming")
-
 
 def resolve(name: str):
-    """The job function ``custrelay.<name>``, restricted to the job packages."""
+    """The job function ``custrelay.<name>``, from a module of ``plans`` or one named ``jobs``."""
     module_name, _, func_name = name.rpartition(".")
-    if not module_name or module_name.split(".")[0] not in JOB_PACKAGES:
-        raise SystemExit(f"job must be plans.<module>.<job> or streaming.jobs.<job>, got {name!r}")
+    if not (module_name.startswith("plans.") or module_name.endswith(".jobs")):
+        raise SystemExit(f"job must be plans.<module>.<job> or <package>.jobs.<job>, got {name!r}")
     module = importlib.import_module(f"custrelay.{module_name}")
     job = getattr(module, func_name, None)
     if job is None or not callable(job):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from custrelay.functions.json import record_json
 from custrelay.functions.outcome import outcome_label, succeeded
 from custrelay.operators import delivery as D
+from custrelay.operators.legacy import LEGACY_COLUMNS, typed_ledger
 from custrelay.schemas import PAYLOAD_FIELDS, PROFILE_FIELDS
 from custrelay.session import apply_job_conf, read_table, scratch_path
-from custrelay.sources.csv import write_csv
+from custrelay.sources.csv import read_csv, write_csv
 
 
 def attempts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,3 +274,8 @@ SELECT count(*) FILTER (WHERE http_status BETWEEN 100 AND 399) AS success_count,
        count(*) AS TotalCount
 FROM delivery_attempts
 """
+
+
+def import_legacy_ledger(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Read ledgers of the old format (CSV files with a header) into typed columns, one row per ledger row."""
+    return typed_ledger(read_csv(spark, csv_dir, columns=list(LEGACY_COLUMNS)))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrelay.operators.profiling import field_quality
-from custrelay.operators.ranking import dense_rank_id, value_dimension
+from custrelay.operators.ranking import dense_rank_id, number_new_values, value_dimension
 from custrelay.schemas import PAYLOAD_FIELDS, PROFILE_FIELDS, split_by_required
 from custrelay.functions.json import record_json
 from custrelay.functions.text import trim_ws
-from custrelay.session import apply_job_conf, read_table
+from custrelay.session import apply_job_conf, read_table, scratch_path
 
 EXPORT_TEXT_COLUMNS = PAYLOAD_FIELDS
 
@@ -164,3 +164,22 @@ SELECT export_file, count(*) AS rows,
        count(*) FILTER (WHERE country_id IS NULL) AS missing_country_id
 FROM profile_exports GROUP BY export_file
 """
+
+
+def assign_stable_country_ids(spark: SparkSession, tables_dir: str, dictionary_dir: str | None = None) -> DataFrame:
+    """Each export row's country with an id that later export files never change.
+
+    Ids already given are read from ``dictionary_dir`` and new ones added there.
+    """
+    apply_job_conf(spark)
+    rows = read_table(spark, tables_dir, "profile_exports").select("export_row", "export_file", "country")
+    return number_new_values(rows, dictionary_dir or scratch_path(spark, "country-ids")).select("export_row", "country", "country_id")
+
+
+# Ids by the first file that has the country, then by its text.
+ASSIGN_STABLE_COUNTRY_IDS_SQL = """
+SELECT p.export_row, p.country, CAST(d.country_id AS INTEGER) AS country_id
+FROM profile_exports p LEFT JOIN (
+  SELECT country, row_number() OVER (ORDER BY min(export_file), country) AS country_id
+  FROM profile_exports WHERE country IS NOT NULL GROUP BY country) d USING (country)
+"""

@@ -8,8 +8,11 @@ of the same puts gives the same store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custrelay.schemas import STORE_COLUMNS
 
@@ -26,6 +29,52 @@ def scan_items(spark: SparkSession, *folders: str, fmt: str = "parquet", options
     return reader.load(list(folders))
 
 
+def _as_text(column: Column, kind: T.DataType) -> Column:
+    """A value of any type as text: numbers in plain digits, nested values as JSON."""
+    if isinstance(kind, (T.StructType, T.ArrayType, T.MapType, T.VariantType)):
+        return F.to_json(column, {"ignoreNullFields": "false"})
+    text = column.cast("string")
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
+        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(F.regexp_replace(text, r"\.0\z", ""))
+    return text
+
+
+def scan_varied_items(spark: SparkSession, *folders: str) -> DataFrame:
+    """Read store folders as one table although they disagree on the types of attributes.
+
+    The folders' own schemas say what there is. An attribute with one type keeps
+    it, and one with several becomes text: numbers in plain digits, objects and
+    arrays as JSON, text as it stands. Whole numbers of different width take the
+    wider type. An attribute that a folder lacks is NULL there.
+    """
+    tables = [scan_items(spark, folder) for folder in folders]
+    kinds: dict[str, list[T.DataType]] = {}
+    for table in tables:
+        for field in table.schema:
+            known = kinds.setdefault(field.name, [])
+            if field.dataType not in known:
+                known.append(field.dataType)
+
+    def common(name: str) -> T.DataType:
+        found = kinds[name]
+        widths = [w for w in (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()) if w in found]
+        return found[0] if len(found) == 1 else widths[-1] if len(widths) == len(found) else T.StringType()
+
+    def aligned(table: DataFrame) -> DataFrame:
+        own = {f.name: f.dataType for f in table.schema}
+        columns = []
+        for name in kinds:
+            wanted = common(name)
+            value = F.lit(None) if name not in own else F.col(f"`{name}`")
+            if own.get(name, wanted) != wanted and wanted == T.StringType():
+                value = _as_text(value, own[name])
+            columns.append(value.cast(wanted).alias(name))
+        return table.select(*columns)
+
+    return reduce(DataFrame.unionByName, map(aligned, tables))
+
+
 def latest_per_id(items: DataFrame, order_cols: list[str]) -> DataFrame:
     """One item per id: the one with the greatest ``order_cols``."""
     others = [c for c in items.columns if c != "id"]

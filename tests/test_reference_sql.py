@@ -13,6 +13,7 @@ CASES = [
     (exports.zipcode_repair, exports.ZIPCODE_REPAIR_SQL),
     (exports.country_id_conflicts, exports.COUNTRY_ID_CONFLICTS_SQL),
     (exports.export_run_overview, exports.EXPORT_RUN_OVERVIEW_SQL),
+    (exports.assign_stable_country_ids, exports.ASSIGN_STABLE_COUNTRY_IDS_SQL),
     (intake.duplicate_request_rows, intake.DUPLICATE_REQUEST_ROWS_SQL),
     (intake.late_requests, intake.LATE_REQUESTS_SQL),
     (delivery.latest_outcome_per_row, delivery.LATEST_OUTCOME_PER_ROW_SQL),
