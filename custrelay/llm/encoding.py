@@ -1,10 +1,10 @@
 """Token ids of whole texts under a word-based byte-pair vocabulary.
 
 The vocabulary drops white space and never merges across it, so a text's ids
-are the ids of its words in a row. A task encodes each different word once:
-words of Latin letters with or without punctuation behind them through the
-merge table, all others through the ``tokenizers`` library, whose ids both
-equal.
+are the ids of its words in a row. Words of Latin letters with or without
+punctuation behind them are encoded through the merge table, part by part, so
+that ``Word`` and ``word,`` need no merges of their own once ``word`` is known. All
+others go through the ``tokenizers`` library, whose ids both equal.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 
 from custrelay.llm.merging import MergeTable
 
-# Words whose ids a task remembers before it starts over.
+# Words, and parts of words, whose ids a task remembers beyond those of its current texts.
 REMEMBERED = 400_000
 END_OF_WORD = "</w>"
 # Letters whose lower case and composed form are single letters, and ASCII punctuation.
@@ -45,7 +45,8 @@ class WordEncoder:
         self.inside, self.last = np.full(256, -1, np.int64), np.full(256, -1, np.int64)
         for byte, name in zip(letters.encode(), names):
             self.inside[byte], self.last[byte] = vocabulary[name], vocabulary[name + END_OF_WORD]
-        self.remembered: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def _merge(self, words: list[str]) -> list[bytes]:
         raw = [w.encode() for w in words]
@@ -66,38 +67,27 @@ class WordEncoder:
                 simple[word] = parts[1].lower(), parts[2]
             else:
                 others.append(word)
-        parts = list({p for pair in simple.values() for p in pair if p})
-        ids = dict(zip(parts, self._merge(parts))) if parts else {}
-        ids[""] = b""
+        parts = {p for pair in simple.values() for p in pair}
+        new = list(parts - self.parts.keys())
+        if len(self.parts) + len(new) > REMEMBERED:
+            self.parts = {p: self.parts[p] for p in parts & self.parts.keys()} | {"": b""}
+        if new:
+            self.parts.update(zip(new, self._merge(new)))
+        ids = self.parts
         found = {word: ids[a] + ids[b] for word, (a, b) in simple.items()}
         for word, e in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             found[word] = np.array(e.ids, "<u4").tobytes()
         return found
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids, 4 bytes each."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.remembered.__getitem__, words))
-        except KeyError:
-            pass
-        found = self._encode_words([w for w in set(words) if w not in self.remembered])
-        if len(self.remembered) + len(found) > REMEMBERED:
-            found |= {w: self.remembered[w] for w in set(words) - found.keys()} | {"": b""}
-            self.remembered.clear()
-        self.remembered.update(found)
-        return b"".join(map(self.remembered.__getitem__, words))
-
-    def prepare(self, texts: list[str]) -> None:
-        """Encode the new words of many texts together, which is faster than text by text."""
-        words = set()
-        for text in texts:
-            words.update(text.replace("\n", " ").split(" "))
-        new = [w for w in words if w not in self.remembered]
-        if len(self.remembered) + len(new) > REMEMBERED:
-            self.remembered.clear()
-            self.remembered[""] = b""
-        self.remembered.update(self._encode_words(new))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids, 4 bytes each; many texts together cost less than one by one."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        new = words - self.words.keys()
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words = {w: self.words[w] for w in words - new}
+        self.words.update(self._encode_words(list(new)))
+        return [b"".join(map(self.words.__getitem__, row)) for row in split]
 
 
 @lru_cache(maxsize=2)

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+from heapq import heapify, heappop, heappush
+
 import numpy as np
 
+# Symbols of a word above which its merges are taken from a heap: in arrays, each
+# step reads the whole word, and the number of steps grows with the word.
+LONG_WORD = 256
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -34,6 +40,37 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), at, -1)
 
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.results.tolist())))
+
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """Remaining symbols of one word, by the same merges as ``merge``."""
+        symbols, find, width = list(symbols), self._by_pair.get, self.width
+        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
+
+        def pair(at: int, then: int):
+            # negative symbols never merge, and no pair may be mistaken for another
+            left, right = symbols[at], symbols[then]
+            return find(left * width + right) if left >= 0 and right >= 0 else None
+
+        heap = [(found[0], at, found[1]) for at in range(len(symbols) - 1) if (found := pair(at, at + 1))]
+        heapify(heap)
+        gone = bytearray(len(symbols))
+        while heap:
+            rank, at, result = heappop(heap)
+            then = after[at]
+            if gone[at] or then < 0 or pair(at, then) != (rank, result):
+                continue
+            symbols[at], gone[then], after[at] = result, 1, after[then]
+            if after[at] >= 0:
+                before[after[at]] = at
+                if found := pair(at, after[at]):
+                    heappush(heap, (found[0], at, found[1]))
+            if before[at] >= 0 and (found := pair(before[at], at)):
+                heappush(heap, (found[0], before[at], found[1]))
+        return [s for s, g in zip(symbols, gone) if not g]
+
     def merge(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each word until none of its pairs has a rank.
 
@@ -42,6 +79,13 @@ class MergeTable:
         symbols and their words, in order.
         """
         finished = [(symbols[:0], owner[:0])]
+        sizes = np.bincount(owner) if len(owner) else owner
+        for word in np.flatnonzero(sizes > LONG_WORD):
+            left = self.merge_long(symbols[owner == word].tolist())
+            finished.append((np.array(left, symbols.dtype), np.full(len(left), word)))
+        if len(finished) > 1:
+            short = sizes[owner] <= LONG_WORD
+            symbols, owner = symbols[short], owner[short]
         row = np.full(len(symbols), -1)  # in the table, of each symbol and the next one
         row[:-1] = np.where(owner[1:] == owner[:-1], self._find(symbols[:-1], symbols[1:]), -1)
         while len(symbols):

@@ -84,10 +84,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, en
             for first in range(0, batch.num_rows, _TEXTS):
                 part = batch.slice(first, _TEXTS)
                 texts = [t or "" for t in part.column(part.schema.get_field_index("text")).to_pylist()]
-                encoder.prepare(texts)
                 row, start, total, pieces = [], [], [], []
-                for i, text in enumerate(texts):
-                    ids = encoder.encode(text) + end
+                for i, ids in enumerate(encoder.encode(texts)):
+                    ids += end
                     for at in range(0, len(ids), width):
                         row.append(i)
                         start.append(at // _ID.itemsize)

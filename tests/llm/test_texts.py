@@ -1,6 +1,7 @@
 """Statistics, tokens, packing, mixing and languages, each against a plain computation."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from custrelay.llm import importance, language, mixing, packing, quality_rules, tokens
+from custrelay.llm import encoding, importance, language, mixing, packing, quality_rules, tokens
 from custrelay.llm import textarrays as ta
 from custrelay.llm.encoding import WordEncoder
 from custrelay.session import read_table
@@ -135,7 +136,43 @@ def test_word_ids_equal_the_library(tokenizer_dir):
     encoder = WordEncoder(f"{tokenizer_dir}/word_bpe_49k.json")
     texts = random_texts(2, ["<|endoftext|>", "'re", "\xa0", "\x85"])
     expected = [e.ids for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == expected
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
+def test_a_small_memory_gives_the_same_ids(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED", 20)
+    encoder, merged = WordEncoder(f"{tokenizer_dir}/word_bpe_49k.json"), []
+    merge = encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda parts: merged.append(parts) or merge(parts))
+    texts = random_texts(3)[:400]
+    expected = [e.ids for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
+    got = []
+    for at in range(0, len(texts), 50):
+        merged.clear()
+        got += encoder.encode(texts[at:at + 50])
+        parts = [p for new in merged for p in new]
+        assert len(parts) == len(set(parts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == expected
+
+
+def test_very_long_words(tokenizer_dir):
+    """Made-up running text without spaces: letters, base64, Chinese signs, one letter."""
+    import base64
+
+    import sentencepiece
+
+    rng = np.random.default_rng(5)
+    n = 200_000
+    texts = ["".join(rng.choice(list("etaoinshrdlu"), n)), base64.b64encode(rng.bytes(n)).decode(),
+             "".join(map(chr, rng.integers(0x4E00, 0x5200, n))), "a" * n]
+    path = f"{tokenizer_dir}/piece_bpe_32k.model"
+    begin = time.perf_counter()
+    counts = tokens.MergeCounter(path).count(texts)
+    encoder = WordEncoder(f"{tokenizer_dir}/word_bpe_49k.json")
+    ids = encoder.encode(texts)
+    assert time.perf_counter() - begin < 60
+    assert counts == [len(x) for x in sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)]
+    assert [len(i) // 4 for i in ids] == [len(e.ids) for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_tokens_of_odd_rows(odd_docs, tokenizer_dir):
@@ -161,7 +198,7 @@ def test_packing_holds_every_id_once(odd_docs, no_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     rows = packing.pack_documents(odd_docs, path, length=64, group_documents=4).collect()
     encoder = WordEncoder(path)
-    want = Counter((r.doc_id, encoder.encode(r.text or "") + b"\x01\0\0\0") for r in odd_docs.collect())
+    want = Counter((r.doc_id, encoder.encode([r.text or ""])[0] + b"\x01\0\0\0") for r in odd_docs.collect())
     pieces = {}
     for r in sorted(rows, key=lambda r: r.start):
         assert len(r.ids) == 4 * r.length <= 256
