@@ -123,7 +123,7 @@ class Region:
         shared = np.add.reduceat(marks[flat], begins)
         union = self.sizes[points] + self.sizes[pivot] - shared
         joined = np.unique(self.component[points[100 * shared >= self.percent * union]])
-        if len(joined) > 1 or joined[0] != self.component[pivot]:
+        if np.any(joined != self.component[pivot]):
             joined = np.append(joined, self.component[pivot])
             self.component[np.isin(self.component, joined)] = joined.min()
         return 1 - shared / union
@@ -144,15 +144,34 @@ class Region:
                 for cell in cells:
                     self.join(points[cell])
                 return
-        # the largest component needs no pivots: each pair across components has an end outside of it
-        done = np.zeros(len(points), bool)
-        while True:
-            names, sizes = np.unique(self.component[points], return_counts=True)
-            open_ = np.flatnonzero(~done & (self.component[points] != names[sizes.argmax()]))
-            if not len(open_):
-                return
-            done[open_[0]] = True
-            self.compare(points[open_[0]], points, flat, begins)
+        self._join_rest(points, flat, begins)
+
+    def _join_rest(self, points: np.ndarray, flat: np.ndarray, begins: np.ndarray) -> None:
+        """Link all pairs of ``points`` that no pivot can tell apart.
+
+        Sets that link share one of their rarest shingles: so many of each that
+        the others are too few for a link. Only points that do are compared.
+        The largest component needs no comparisons of its own, since each pair
+        across components has an end outside of it.
+        """
+        sizes = self.sizes[points]
+        rarest = sizes - -(-self.percent * sizes // 100) + 1
+        owner = np.repeat(np.arange(len(points)), sizes)
+        order = np.lexsort((flat, np.bincount(flat)[flat], owner))
+        chosen = order[np.arange(len(flat)) - np.repeat(begins, sizes) < np.repeat(rarest, sizes)]
+        shingles, ends = flat[chosen], np.cumsum(rarest)
+        by_shingle = np.argsort(shingles, kind="stable")
+        holders, found = owner[chosen][by_shingle], shingles[by_shingle]
+        first, last = np.searchsorted(found, shingles, "left"), np.searchsorted(found, shingles, "right")
+        names, counts = np.unique(self.component[points], return_counts=True)
+        for i in np.flatnonzero(self.component[points] != names[counts.argmax()]):
+            own = np.arange(ends[i] - rarest[i], ends[i])
+            own = own[last[own] - first[own] > 1]
+            if len(own):
+                others = points[np.unique(np.concatenate([holders[a:b] for a, b in zip(first[own], last[own])]))]
+                others = others[self.component[others] != self.component[points[i]]]
+                if len(others):
+                    self.compare(points[i], others, *self._flat(others))
 
 
 def _join_regions(words: int, percent: int):
