@@ -229,10 +229,9 @@ SELECT * FROM stored_customers WHERE written_at > TIMESTAMPTZ '2026-06-01 00:00:
 """
 
 
-def dedupe_warehouse_table(spark: SparkSession, table: DataFrame, new_dir: str) -> DataFrame:
-    """Replace a warehouse table's contents by its distinct rows (written to ``new_dir``)."""
-    warehouse.replace_contents(S.exact_distinct_rows(table), new_dir)
-    return spark.read.parquet(new_dir)
+def dedupe_warehouse_table(spark: SparkSession, table: str, new_dir: str) -> DataFrame:
+    """Replace the contents of catalog table ``table`` by its distinct rows, written to ``new_dir``."""
+    return warehouse.replace_contents(S.exact_distinct_rows(spark.table(table)), table, new_dir)
 
 
 # The store's own rows: what deduplicating repeated full loads must give back.

@@ -42,11 +42,14 @@ def load(df: DataFrame, staging_dir: str, table: str, mode: str = "append",
         staged.write.mode(mode).saveAsTable(table)
 
 
-def replace_contents(df: DataFrame, new_dir: str) -> str:
-    """Write ``df`` as the new contents of a folder-held table, as a new version.
+def replace_contents(df: DataFrame, table: str, new_dir: str) -> DataFrame:
+    """Make ``df`` the contents of catalog table ``table`` and return the table.
 
-    The rows go to ``new_dir``; the old version stays readable until the
-    caller switches readers over.  Returns ``new_dir``.
+    The rows are written to ``new_dir`` first. Only then is the table moved there,
+    so that readers see either version whole; the old files stay.
     """
+    spark = df.sparkSession
     df.write.mode("errorifexists").parquet(new_dir)
-    return new_dir
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_dir}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

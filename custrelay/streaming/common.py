@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custrelay.session import apply_job_conf
+from custrelay.session import folder_exists as path_exists
 
 # Large keyed state (seen request ids, per-item winners) lives in RocksDB on
 # local disk with its changes checkpointed, instead of executor memory.
@@ -34,13 +35,6 @@ def apply_stream_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_parquet(spark: SparkSession, folder: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files of ``folder`` as a stream (schema taken from the files)."""
