@@ -19,6 +19,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of at most 4 MB.
+
+    Spark's own limit is 64 MB, of which JVM and worker hold several copies.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 class WorkTables:
     """Intermediate tables of one run, removed together as soon as the run's result is written."""
 
