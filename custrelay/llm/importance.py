@@ -160,7 +160,9 @@ def fit_selection(docs: DataFrame, labels: DataFrame, sample_size: int | None =
     ratios = fit_log_ratios(docs, sample)
     weights = cut_lineage(docs.select("doc_id", log_weight("text", ratios).alias("weight")))
     if sample_size is None:
-        known = weights.join(F.broadcast(sample.filter("NOT target")), "doc_id").select("weight", "good").limit(2 * MAX_LABELLED).toPandas()
+        # one row for each id of the sample, also where documents repeat ids
+        known = weights.join(F.broadcast(sample.filter("NOT target")), "doc_id").groupBy("doc_id", "good").agg(
+            F.min("weight").alias("weight")).toPandas()
         start = _good_from(known.weight.to_numpy(), known.good.to_numpy(bool))
         sample_size = weights.filter(F.col("weight") >= float(start)).count()
     if sample_size >= weights.count():

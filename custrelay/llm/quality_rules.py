@@ -11,6 +11,10 @@ concentration steps: keep the ``CORE_SHARE`` of rows nearest to the estimate,
 estimate again from those. Each step is two aggregates over the narrow table of
 statistics, so a source with most of the rows costs no more than many small
 ones, and every row takes part.
+
+A group's figures are drawn towards those of its language, and these towards
+those of all rows, as if each held ``PRIOR_ROWS`` further rows of that kind. So
+small groups lean on the rest, and one more row never turns a verdict by itself.
 """
 
 from __future__ import annotations
@@ -25,12 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custrelay.llm import textarrays as ta
+from custrelay.llm.tables import written
 from custrelay.session import cut_lineage
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Languages and sources with fewer rows are judged together, see group_names.
-MIN_GROUP_ROWS = 200
+# Rows that the figures of a language count for in those of its sources.
+PRIOR_ROWS = 50
 # Share of a group's rows that an estimate is made from. With half of them, it
 # holds as long as fewer than half of the texts are bad.
 CORE_SHARE = 0.5
@@ -123,57 +128,82 @@ def _with_features(stats: DataFrame) -> DataFrame:
         "f_symbols": share("n_symbols"), "f_dup_lines": share("n_dup_lines"), "f_repeats": share("n_repeat_words")})
 
 
-def _with_groups(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Column ``grp``: language and source; the language, or all rows, where there are too few rows.
+def _with_groups(rows: DataFrame) -> DataFrame:
+    """Columns ``_l`` and ``_s``: language and source, where null counts as an empty name."""
+    return rows.withColumns({k: F.coalesce(F.col(c), F.lit("")) for k, c in (("_l", "lang"), ("_s", "source"))})
+
 
-    A null language or source counts as an empty name.
+def _blended(rows: DataFrame, values: list[Column], prior_rows: float, used: Column | bool = True) -> DataFrame:
+    """``_l, _s, blend``: aggregates of each group's rows, drawn towards its language and all rows.
+
+    They are added up in every task first, for all three levels at once.
+    ``values`` are null where a group has no ``used`` rows; the others decide there.
     """
-    lang, source = (F.coalesce(F.col(c), F.lit("")) for c in ("lang", "source"))
-    rows = rows.withColumns({"_l": lang, "_s": source})
-    pairs = rows.groupBy("_l", "_s").agg(F.count(F.lit(1)).alias("_n"))
-    small = F.when(F.col("_n") < min_rows, F.col("_n")).otherwise(0)
-    by_lang = pairs.groupBy("_l").agg(F.sum(small).alias("_rest"))
-    names = pairs.join(by_lang, "_l").select("_l", "_s", F.when(
-        F.col("_n") >= min_rows, F.to_json(F.array("_l", "_s"))).when(
-        F.col("_rest") >= min_rows, F.to_json(F.array("_l"))).otherwise("[]").alias("grp"))
-    return rows.join(names, ["_l", "_s"]).drop("_l", "_s")
-
-
-def _first_estimate(rows: DataFrame) -> DataFrame:
+    levels = cut_lineage(rows.rollup("_l", "_s").agg(
+        F.grouping_id().alias("level"), F.count_if(F.lit(used)).alias("n"),
+        F.array(*(F.coalesce(v, F.lit(0.0)) for v in values)).alias("own")))
+    total = levels.filter("level = 3").select("own").first()
+    langs = levels.filter("level = 1").select("_l", F.col("n").alias("n_lang"), F.col("own").alias("of_lang"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blend = np.array(total.own, float)
+            for n, column in (("n_lang", "of_lang"), ("n", "own")):
+                share = (batch[n] / (batch[n] + prior_rows)).to_numpy()[:, None]
+                blend = share * np.array(batch[column].tolist(), float) + (1 - share) * blend
+            yield batch[["_l", "_s"]].assign(blend=list(blend))
+
+    return levels.filter("level = 0").join(langs, "_l").mapInPandas(run, "_l string, _s string, blend array<double>")
+
+
+def _first_moments(rows: DataFrame, prior_rows: float) -> DataFrame:
     """Medians, and variances from the quartile ranges; statistics start as independent."""
-    quartiles = [F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FEATURES]
-    spread = lambda f: (F.col(f)[2] - F.col(f)[0]) / 1.349
-    return rows.groupBy("grp").agg(*quartiles).select(
-        "grp", F.array(*(F.col(f)[1] for f in FEATURES)).alias("mean"),
-        F.array(*(spread(f) * spread(g) if f == g else F.lit(0.0) for f in FEATURES for g in FEATURES)).alias("cov"))
+    quartiles = {f: F.percentile_approx(f, [0.25, 0.5, 0.75], 1000) for f in FEATURES}
+    middle = {f: q[1] for f, q in quartiles.items()}
+    spread = {f: (q[2] - q[0]) / 1.349 for f, q in quartiles.items()}
+    return _blended(rows, [*middle.values(), *(
+        middle[f] * middle[g] + (spread[f] * spread[f] if f == g else F.lit(0.0)) for f in FEATURES for g in FEATURES)],
+        prior_rows)
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and covariance of each group's rows, added up in every task first."""
-    pairs = [(f, g) for i, f in enumerate(FEATURES) for g in list(FEATURES)[i:]]
-    sums = rows.groupBy("grp").agg(*(F.avg(f).alias(f) for f in FEATURES),
-                                   *(F.covar_pop(f, g).alias(f"{f}_{g}") for f, g in pairs))
-    return sums.select("grp", F.array(*FEATURES).alias("mean"), F.array(
-        *(F.col(f"{f}_{g}" if (f, g) in pairs else f"{g}_{f}") for f in FEATURES for g in FEATURES)).alias("cov"))
+def _core_moments(rows: DataFrame, prior_rows: float) -> DataFrame:
+    """Means of the statistics and of their products, over rows no farther out than ``limit``."""
+    core = F.col("distance") <= F.col("limit") * (1 + 1e-9)
+    mean = lambda value: F.avg(F.when(core, value))
+    return _blended(rows, [*(mean(F.col(f)) for f in FEATURES),
+                           *(mean(F.col(f) * F.col(g)) for f in FEATURES for g in FEATURES)], prior_rows, core)
 
 
-def _inverted(estimates: DataFrame) -> DataFrame:
-    """Inverse covariances, after adding each statistic's least variance."""
+def _estimates(moments: DataFrame) -> DataFrame:
+    """``mean`` and inverse covariance ``inv`` of each group, after adding each statistic's least variance.
+
+    Written as a table, so that Spark broadcasts it while it is small and a
+    group with most of the rows needs no shuffle.
+    """
+    k = len(FEATURES)
     floor = np.diag(np.square(list(FEATURES.values())))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["inv"] = [np.linalg.inv(np.reshape(c, floor.shape) + floor).ravel() for c in batch.pop("cov")]
-            yield batch
+            blend = np.array(batch.pop("blend").tolist(), float).reshape(-1, k + k * k)
+            mean, products = blend[:, :k], blend[:, k:].reshape(-1, k, k)
+            inverse = np.linalg.inv(products - mean[:, :, None] * mean[:, None, :] + floor)
+            yield batch.assign(mean=list(mean), inv=list(inverse.reshape(-1, k * k)))
 
-    return cut_lineage(estimates.mapInPandas(run, "grp string, mean array<double>, inv array<double>"))
+    return written(moments.mapInPandas(run, "_l string, _s string, mean array<double>, inv array<double>"), "estimates")
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     k = len(FEATURES)
     off = [F.col(f) - F.col("mean")[i] for i, f in enumerate(FEATURES)]
     terms = [off[i] * off[j] * F.col("inv")[i * k + j] for i in range(k) for j in range(k)]
-    return rows.join(estimates, "grp").withColumn("distance", sum(terms[1:], terms[0])).drop("mean", "inv")
+    return rows.join(estimates, ["_l", "_s"]).withColumn("distance", sum(terms[1:], terms[0])).drop("mean", "inv")
+
+
+def _with_middle_distance(rows: DataFrame, share: float, prior_rows: float) -> DataFrame:
+    """Column ``limit``: the distance within which ``share`` of a group's rows lie."""
+    limits = _blended(rows, [F.percentile_approx("distance", share, 1000)], prior_rows)
+    return rows.join(written(limits.select("_l", "_s", F.col("blend")[0].alias("limit")), "distance-limits"), ["_l", "_s"])
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -182,7 +212,7 @@ def chi_square_quantile(p: float, degrees: int) -> float:
     return degrees * (1 - spread + NormalDist().inv_cdf(p) * spread ** 0.5) ** 3
 
 
-def judge_documents(docs: DataFrame, min_group_rows: int = MIN_GROUP_ROWS, steps: int = STEPS,
+def judge_documents(docs: DataFrame, prior_rows: float = PRIOR_ROWS, steps: int = STEPS,
                     tail: float = TAIL) -> DataFrame:
     """The statistics of every document, ``base_failed``, ``distance`` and ``kept``.
 
@@ -193,17 +223,14 @@ def judge_documents(docs: DataFrame, min_group_rows: int = MIN_GROUP_ROWS, steps
     reject. ``kept`` needs both to pass. Repeated rows are judged alike.
     """
     stats = cut_lineage(text_statistics(docs).withColumn("base_failed", fails_fixed_rules()))
-    rows = cut_lineage(_with_groups(_with_features(stats.filter(~F.col("base_failed"))), min_group_rows))
-    estimates = _inverted(_first_estimate(rows))
+    rows = cut_lineage(_with_groups(_with_features(stats.filter(~F.col("base_failed")))))
+    estimates = _estimates(_first_moments(rows, prior_rows))
     for _ in range(steps):
-        near = _with_distance(rows, estimates)
-        limits = near.groupBy("grp").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        estimates = _inverted(_estimate(near.join(limits, "grp").filter(F.col("distance") <= F.col("limit"))))
-    judged = _with_distance(rows, estimates)
-    scale = judged.groupBy("grp").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / chi_square_quantile(0.5, len(FEATURES)),
-                   F.lit(1.0)).alias("scale"))
-    judged = judged.join(scale, "grp").withColumn("distance", F.col("distance") / F.col("scale"))
+        near = _with_middle_distance(_with_distance(rows, estimates), CORE_SHARE, prior_rows)
+        estimates = _estimates(_core_moments(near, prior_rows))
+    judged = _with_middle_distance(_with_distance(rows, estimates), 0.5, prior_rows)
+    scale = F.greatest(F.col("limit") / chi_square_quantile(0.5, len(FEATURES)), F.lit(1.0))
+    judged = judged.withColumn("distance", F.col("distance") / scale)
     columns = ["doc_id", "lang", "source", *STATISTICS, "base_failed"]
     limit = chi_square_quantile(1 - tail, len(FEATURES))
     return judged.select(*columns, "distance", (F.col("distance") <= limit).alias("kept")).unionByName(

@@ -62,6 +62,34 @@ def test_quality_rules_hold_where_many_texts_are_bad(spark):
     assert kept == {r[0] for r in plain}
 
 
+def test_quality_rules_do_not_jump_with_one_more_row(spark):
+    # made-up texts in one large source and in one that gets its 200th row
+    def text(i, mark=""):
+        return f" {mark}".join(f"w{(i * 37 + j * j) % 991}" for j in range(60 + i % 90))
+
+    rows = [(i, text(i), "en", "a") for i in range(600)] + [(1000 + i, text(i, "# " * (i % 12 == 0)), "en", "b") for i in range(199)]
+    schema = "doc_id long, text string, lang string, source string"
+    before, after = ({r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(part, schema)).collect()}
+                     for part in (rows, [*rows, (2000, text(7), "en", "b")]))
+    assert all(r.kept == after[i].kept and abs(r.distance - after[i].distance) <= 0.25 * (r.distance + 1) for i, r in before.items())
+
+
+def test_quality_rules_reject_junk_spread_over_many_small_sources(spark):
+    # made-up texts; every source has a single one, every third is noisy
+    plain = [(i, " ".join(f"w{(i * 37 + j * j) % 991}" for j in range(60 + i % 90)), "en", f"s{i}") for i in range(300)]
+    noisy = [(1000 + i, plain[i][1].replace(" ", " " + "#" * (2 + i % 5) + " "), "en", f"t{i}") for i in range(100)]
+    docs = spark.createDataFrame(plain + noisy, "doc_id long, text string, lang string, source string")
+    rows = quality_rules.judge_documents(docs).collect()
+    assert len(rows) == 400 and {r.doc_id for r in rows if r.kept} == {r[0] for r in plain}
+
+
+def test_resampling_repeats_where_ids_repeat(spark, sf001):
+    docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
+    repeated = docs.unionByName(docs.withColumn("text", F.lower("text"))).repartition(7)
+    sizes = [importance.resample_documents(repeated.repartition(n), labels).filter("kept").count() for n in (3, 7)]
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_resampling_keeps_text_like_the_target(spark, sf001):
     docs, labels = (read_table(spark, sf001, t) for t in ("documents", "labels"))
     rows = importance.resample_documents(docs, labels).join(labels, "doc_id")
