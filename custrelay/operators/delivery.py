@@ -38,12 +38,17 @@ def run_summary(attempts: DataFrame) -> DataFrame:
     return with_outcome(attempts).groupBy("run_id").agg(*summary_counts(attempts))
 
 
-def overall_summary(outcomes: DataFrame, status_col: str = "status") -> DataFrame:
-    """One row of counts over a ledger; (0, 0, 0) for an empty ledger."""
+def status_counts(status_col: str = "status") -> list:
+    """Aggregates success_count, failure_count, TotalCount over the labels of a ledger."""
     ok = F.col(status_col) == F.lit(SUCCESS)
     fail = F.col(status_col) == F.lit(FAILED)
-    return outcomes.agg(_count_if(ok).alias("success_count"), _count_if(fail).alias("failure_count"),
-                        F.count(F.lit(1)).alias("TotalCount"))
+    return [_count_if(ok).alias("success_count"), _count_if(fail).alias("failure_count"),
+            F.count(F.lit(1)).alias("TotalCount")]
+
+
+def overall_summary(outcomes: DataFrame, status_col: str = "status") -> DataFrame:
+    """One row of counts over a ledger; (0, 0, 0) for an empty ledger."""
+    return outcomes.agg(*status_counts(status_col))
 
 
 def last_attempts(attempts: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:

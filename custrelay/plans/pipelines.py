@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custrelay.functions.json import record_json
@@ -134,7 +134,7 @@ def deliver_csv(spark: SparkSession, csv_dir: str, transport: http.TransportFact
     Steps: read by header with every column as text; count; rebalance to
     ``max(1, round_half_even(rows / 800))`` partitions; POST each row's JSON
     (NULL as null) once, ``concurrency`` requests in flight per task; write
-    the outcomes to Parquet exactly once (the only action that sends); write
+    the outcomes to Parquet exactly once (the only action that sends), counting them on the way; write
     the ledger and the summary as one CSV file each in sibling folders.
     Returns the folders written.
     """
@@ -150,12 +150,13 @@ def deliver_csv(spark: SparkSession, csv_dir: str, transport: http.TransportFact
         "payload", "status_code",
         F.when(~F.coalesce(ok, F.lit(False)), F.coalesce("error", F.lit("request failed"))).alias("error"))
     outcomes_dir = os.path.join(work_dir, "outcomes")
-    outcomes.write.mode("errorifexists").parquet(outcomes_dir)
+    counts = Observation("delivery")
+    outcomes.observe(counts, *D.status_counts()).write.mode("errorifexists").parquet(outcomes_dir)
     ledger = spark.read.parquet(outcomes_dir)
     ledger_dir = os.path.join(work_dir, "ledger")
     summary_dir = os.path.join(work_dir, "summary")
     write_csv(ledger, ledger_dir, single_file=True)
-    write_csv(D.overall_summary(ledger), summary_dir, single_file=True)
+    write_csv(spark.range(1).select(*(F.lit(n).alias(c) for c, n in counts.get.items())), summary_dir, single_file=True)
     return {"outcomes": outcomes_dir, "ledger": ledger_dir, "summary": summary_dir}
 
 

@@ -147,15 +147,20 @@ ORDER BY puts DESC, id LIMIT 10
 
 
 def load_store_to_warehouse(spark: SparkSession, store_dirs: list[str], work_dir: str,
-                            mode: str = "append", table_dir: str | None = None) -> str:
-    """Copy every store item unchanged into the warehouse table ``customers``.
+                            mode: str = "append", table_dir: str | None = None, jdbc_url: str | None = None,
+                            jdbc_properties: dict | None = None, table: str = "customers") -> str:
+    """Copy every store item unchanged into the warehouse table ``table``.
 
-    The items are read with no declared schema, staged, then loaded; returns
-    the warehouse table folder.
+    The items are read with no declared schema, staged, then loaded over JDBC
+    if there is a ``jdbc_url``, else into a table folder. Returns the place
+    that was loaded: the table's name or its folder.
     """
     items = scan_items(spark, *store_dirs)
-    target = table_dir or os.path.join(work_dir, "warehouse", "customers")
-    warehouse.load(items, os.path.join(work_dir, "staging"), "customers", mode=mode, table_dir=target)
+    if jdbc_url is not None:
+        warehouse.load(items, os.path.join(work_dir, "staging"), table, mode=mode, jdbc_url=jdbc_url, jdbc_properties=jdbc_properties)
+        return table
+    target = table_dir or os.path.join(work_dir, "warehouse", table)
+    warehouse.load(items, os.path.join(work_dir, "staging"), table, mode=mode, table_dir=target)
     return target
 
 

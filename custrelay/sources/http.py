@@ -66,7 +66,8 @@ class RequestsTransport:
         return send
 
 
-def _safe(send: SendFn):
+def safe(send: SendFn) -> SendFn:
+    """``send`` with every exception turned into an outcome."""
     def call(payload: str) -> tuple:
         try:
             return send(payload)
@@ -79,7 +80,7 @@ def _send_batches(factory: TransportFactory, payload_col: str, concurrency: int,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from concurrent.futures import ThreadPoolExecutor
 
-        send = _safe(factory())
+        send = safe(factory())
         pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
         try:
             for pdf in batches:
