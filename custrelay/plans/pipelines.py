@@ -19,10 +19,11 @@ from custrelay.functions.json import record_json
 from custrelay.operators import delivery as D
 from custrelay.operators import intake
 from custrelay.operators.synth import generate_profiles
-from custrelay.schemas import PROFILE_FIELDS, RANKED_PROFILE_SCHEMA, enforce_schema, split_by_required
+from custrelay.schemas import PAYLOAD_FIELDS, PROFILE_FIELDS, RANKED_PROFILE_SCHEMA, enforce_schema, split_by_required
 from custrelay.session import apply_job_conf, read_table, scratch_path
 from custrelay.sources import http
 from custrelay.sources.csv import read_csv, text_columns, write_csv
+from custrelay.sources.http_format import SUMMARY_SCHEMA
 from custrelay.sources.keyed import put_items
 from custrelay.plans.store import load_store_to_warehouse
 
@@ -127,6 +128,16 @@ def partition_profile(spark: SparkSession, tables_dir: str, rows_per_partition:
     return D.partition_profile(D.rebalance_by_rows(df, rows_per_partition))
 
 
+def post_counted(exports: DataFrame, sink: str, summary_dir: str, **options: str) -> DataFrame:
+    """Send every export row once through the registered delivery format ``sink``; the counts it reports.
+
+    ``options`` go to the format, for example ``endpoint``.
+    """
+    exports.select(record_json(list(PAYLOAD_FIELDS)).alias("payload")).write.format(sink).mode("append") \
+        .options(summary=summary_dir, **options).save()
+    return exports.sparkSession.read.schema(SUMMARY_SCHEMA).json(summary_dir)
+
+
 def deliver_csv(spark: SparkSession, csv_dir: str, transport: http.TransportFactory, work_dir: str,
                 rows_per_partition: int = 800, concurrency: int = 1) -> dict:
     """Send every row of a header CSV folder once and record the outcomes.
