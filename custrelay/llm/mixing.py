@@ -7,6 +7,8 @@ source's rate says, and once more with a probability equal to the fraction. A
 hash of the document and a seed throws that coin, so reruns agree and no two
 documents need to meet. For each source several seeds are tried at once, and
 the one whose coins come nearest to the target decides.
+In a source of only a few documents, the chance of a further copy may therefore
+differ from the rate's fraction.
 """
 
 from __future__ import annotations
