@@ -7,7 +7,11 @@ share enough. Texts with equal sets are one point. The join has two parts.
 pivot could tell them apart. Sets are therefore cut into parts by the hashes of
 their shingles. Two linked sets differ in few shingles, hence in few parts, so
 they have a part in common among the first few of each (see ``part_keys``).
-Points that share a part belong to one region, and so do chains of them.
+Points that share a part belong to one region, and so do chains of them. The more
+texts there are, the more of them share a part by chance, until chains tie most
+texts together. Large regions are therefore thinned out first: a point with too
+many shingles that no other point has cannot link, and without such points the
+chains break.
 
 **Pivots.** Inside a region, pivots divide the points into Voronoi cells. By the
 triangle inequality a point links only into cells whose pivot is hardly farther
@@ -45,6 +49,8 @@ PIVOTS = 8
 FEW = 24
 # Shingles of a region that one task joins; each takes about 50 bytes there.
 TASK_SHINGLES = 1 << 23
+# Shingles of a region above which points that cannot link are taken out first.
+CROWD_SHINGLES = 1 << 18
 # Most pivots that a large region is compared with at a time.
 MOST_PIVOTS = 2048
 
@@ -317,6 +323,41 @@ def _join_large(cells: DataFrame, words: int, percent: int, task_shingles: int)
         pivots = min(4 * pivots, MOST_PIVOTS)
 
 
+def _tied(points: DataFrame) -> DataFrame:
+    """``doc_id, node, n_shingles, cell`` of the points that share parts; a cell is a region."""
+    # every point of a part is tied to the smallest one there
+    parts = points.select("node", F.explode("parts").alias("part"))
+    hubs = written(parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
+                   .filter("hub < _last").drop("_last"), "shared-parts")
+    ties = parts.join(hubs, "part").filter("node <> hub").select(F.col("hub").alias("src"), F.col("node").alias("dst")).distinct()
+    return written(connected_components(ties).join(points.select("node", "doc_id", "n_shingles"), "node")
+                   .select("doc_id", "node", "n_shingles", F.col("component").alias("cell")), "regions")
+
+
+def _without_strangers(rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``members`` (``doc_id, node, n_shingles``) without points that can link to no other member.
+
+    Of the shingles of a point that links, at most ``100 - percent`` percent are
+    missing in its partner. A point with more shingles that no other member has
+    is a stranger. Half of all shingles, the same ones for every text, are
+    enough to tell: those that a point has alone among them are a lower bound.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in ta.slices(batches):
+            sets = [s for s in shingle_sets(texts, words) if len(s)]
+            halves = [s[s & np.uint64(1) == 0] for s in sets]
+            if halves:
+                nodes = np.repeat(np.array([set_signature(s) for s in sets]), [len(h) for h in halves])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(halves).view(np.int64))],
+                                                 ["node", "shingle"])
+
+    alone = maybe_in(rows, "doc_id", members).mapInArrow(run, "node long, shingle long").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("_last")).filter("node = _last").groupBy("node").agg(
+        F.count(F.lit(1)).alias("alone"))
+    strangers = members.join(alone, "node").filter(100 * F.col("alone") > (100 - percent) * F.col("n_shingles"))
+    return members.join(strangers.select("node"), "node", "left_anti")
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                    task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
@@ -342,13 +383,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     points = written(described.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")), "points")
 
-    # every point of a part is tied to the smallest one there
-    parts = points.filter("doc_id IS NOT NULL").select("node", F.explode("parts").alias("part"))
-    hubs = written(parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
-                   .filter("hub < _last").drop("_last"), "shared-parts")
-    ties = parts.join(hubs, "part").filter("node <> hub").select(F.col("hub").alias("src"), F.col("node").alias("dst")).distinct()
-    regions = written(connected_components(ties).join(points.select("node", "doc_id", "n_shingles"), "node")
-                      .select("doc_id", "node", "n_shingles", F.col("component").alias("cell")), "regions")
+    known = points.filter("doc_id IS NOT NULL")
+    regions = _tied(known)
+    crowds = written(regions.groupBy("cell").agg(F.sum("n_shingles").alias("n"))
+                     .filter(F.col("n") > min(CROWD_SHINGLES, task_shingles)).select("cell"), "crowds")
+    if not crowds.isEmpty():
+        members = regions.join(crowds, "cell", "left_semi").select("doc_id", "node", "n_shingles")
+        stay = written(_without_strangers(rows, members, words, percent).select("node"), "crowd-members")
+        regions = regions.join(crowds, "cell", "left_anti").unionByName(_tied(known.join(stay, "node", "left_semi")))
     large = written(regions.groupBy("cell").agg(F.sum("n_shingles").alias("n")).filter(F.col("n") > task_shingles)
                     .select("cell"), "large-regions")
 

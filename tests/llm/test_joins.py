@@ -62,6 +62,20 @@ def test_cell_larger_than_a_task(spark):
     assert got == [group for _, group in plain_groups(dict(enumerate(texts)), 4, 85).values()]
 
 
+def test_a_common_passage_makes_no_large_region(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = {n: " ".join(f"t{n}-{i}" for i in range(45)) + " " + passage for n in range(120)}
+    texts |= {200 + n: texts[n] + " end" for n in range(5)}
+
+    def too_large(*_):
+        raise AssertionError("texts that cannot link are joined as one region")
+
+    monkeypatch.setattr(jaccard, "_join_large", too_large)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = jaccard.similar_groups(docs, 4, 85, task_shingles=2000).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(texts, 4, 85)
+
+
 def test_crowded_region_is_joined_exactly():
     rng = np.random.default_rng(12)
     centres = [rng.choice(1 << 40, 60, replace=False).astype(np.uint64) for _ in range(4)]
