@@ -56,10 +56,18 @@ def generate_profiles_default(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def csv_roundtrip(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write every column as text to one header CSV file and read the folder back as text."""
-    text = text_columns(df)
-    write_csv(text, out_dir, single_file=True, lossless=True, mode="overwrite")
-    return read_csv(df.sparkSession, out_dir, columns=text.columns, lossless=True)
+    """Write every column as text to one header CSV file and read the folder back as text.
+
+    The task that writes the file reads ``df`` itself, without a shuffle. It
+    also counts line breaks inside values; if there are none, many tasks read
+    the file back.
+    """
+    text, breaks = text_columns(df), Observation("line breaks")
+    broken = F.greatest(F.lit(False), *(F.col(c).rlike("[\r\n]") for c in text.columns))
+    write_csv(text.observe(breaks, F.count_if(broken).alias("rows")).coalesce(1), out_dir, single_file=False, mode="overwrite")
+    # a line of one column may be blank, which a reader of single lines skips
+    return read_csv(df.sparkSession, out_dir, columns=text.columns,
+                    line_breaks=breaks.get["rows"] > 0 or len(text.columns) == 1)
 
 
 def csv_roundtrip_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

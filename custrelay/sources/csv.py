@@ -56,14 +56,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, lossless: bool
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
-             lossless: bool = True) -> DataFrame:
+             lossless: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read a header CSV folder with every column as text.
 
+    A file whose values may hold ``line_breaks`` is read by one task; without
+    them many tasks share it.
+
     ``columns`` gives the expected header names; without it the names come
     from the header.  Either way no type is inferred.
     """
     reader = spark.read
-    options = LOSSLESS_READ_OPTIONS if lossless else DEFAULT_READ_OPTIONS
+    options = dict(LOSSLESS_READ_OPTIONS if lossless else DEFAULT_READ_OPTIONS)
+    if not line_breaks:
+        options["multiLine"] = "false"
     for key, value in options.items():
         reader = reader.option(key, value)
     if columns is not None:

@@ -37,3 +37,17 @@ def test_overwrite_replaces_only_target(spark, tmp_path):
     csv_roundtrip(df.limit(1), target)
     assert (sibling / "x.txt").read_text() == "keep"
     assert spark.read.option("header", True).option("multiLine", True).csv(target).count() == 1
+
+
+def test_many_tasks_read_a_file_without_line_breaks(spark, tmp_path):
+    rows = [r for r in ROWS if not any(c in (v or "") for v in r for c in "\r\n")] * 50
+    df = spark.createDataFrame(rows, "k string, a string, b string, c string")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        back = csv_roundtrip(df, str(tmp_path / "csv"))
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len([f for f in os.listdir(tmp_path / "csv") if f.startswith("part-")]) == 1
