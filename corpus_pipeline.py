@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custrelay.llm import importance, jaccard, language, mixing, packing
 from custrelay.llm.tables import bound_batches, written
@@ -22,7 +23,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in any language; those without letters go."""
+    """Documents with text in any language, and which it is; those without letters go."""
     bound_batches(spark)
     return language.documents_in_a_language(docs, language.fit_languages(docs))
 
@@ -34,8 +35,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or thinned out to the target weights of their sources."""
-    return mixing.mix_documents(docs)
+    """Documents repeated or thinned out to the target weights of their sources.
+
+    What a source has in each language counts as a source of its own, so that
+    no language of a source is crowded out by another.
+    """
+    parts = docs.withColumn("_source", F.col("source")).withColumn("source", F.concat_ws("/", "language", "source"))
+    return mixing.mix_documents(parts).withColumn("source", F.col("_source")).drop("_source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,13 +168,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def documents_in_a_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with their own columns.
+    """The rows of ``docs`` whose text has a language, with their own columns and ``language``.
 
     Every text with letters has one: the known language that fits best, however
     badly, so texts in a language that ``model`` does not know stay as well. If
-    it knows none, all texts with letters stay.
+    it knows none, all texts with letters stay, as ``und``. A column
+    ``language`` of ``docs`` is replaced; ``lang`` is not looked at.
     """
+    docs = docs.drop("language")
     if not model.languages:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
+        return docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("language", F.lit(UNKNOWN))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), language_mixture("text", model).alias("mixture"))
-    return rows.filter(F.size("mixture.languages") > 0).select("doc.*")
+    return rows.filter(F.size("mixture.languages") > 0).select("doc.*", F.get("mixture.languages", F.lit(0)).alias("language"))

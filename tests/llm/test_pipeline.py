@@ -28,3 +28,12 @@ def test_pipeline_packs_one_of_each_text_with_letters(spark, odd_docs, tmp_path)
 def test_pipeline_over_empty_tables(spark, no_docs, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert run(spark, no_docs.select("doc_id", "text", "lang", "source"), labels, tmp_path) == []
+
+
+def test_found_languages_decide_the_mix(spark):
+    rows = [(i, f"text {i}", None, "s", "de" if i < 10 else "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, language string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    # weights 5 and 2: German stops at twice its size, English fills up to one and a half times all words
+    assert Counter(r.language for r in mixed.collect()) == {"de": 20, "en": 10}
+    assert mixed.columns == docs.columns and {r.source for r in mixed.collect()} == {"s"}

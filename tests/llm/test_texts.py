@@ -142,7 +142,7 @@ def test_languages_of_odd_rows(odd_docs, no_docs):
     with_letters = sorted(str(r.doc_id) for r in rows if r.lang_pred != "und")
     for known in (model, language.fit_languages(no_docs)):
         kept = language.documents_in_a_language(odd_docs, known)
-        assert kept.columns == odd_docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == with_letters
+        assert kept.columns == [*odd_docs.columns, "language"] and sorted(str(r.doc_id) for r in kept.collect()) == with_letters
 
 
 def random_texts(seed, extra=()):
