@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 
@@ -20,8 +22,8 @@ from custrelay.llm.merging import MergeTable
 # Words, and parts of words, whose ids a task remembers beyond those of its current texts.
 REMEMBERED = 400_000
 END_OF_WORD = "</w>"
-# Letters whose lower case and composed form are single letters, and ASCII punctuation.
-_SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
+# Letters whose lower case and composed form are single letters.
+_SIMPLE = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]*")
 
 
 class WordEncoder:
@@ -60,21 +62,24 @@ class WordEncoder:
         return [ids[a:b] for a, b in zip(borders.tolist(), borders[1:].tolist())]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        simple, others = {}, []
+        # plain lists, since most of the time goes into words that never come back
+        simple, letters, marks, others = [], [], [], []
         for word in words:
-            parts = _SIMPLE.fullmatch(word)
-            if parts:
-                simple[word] = parts[1].lower(), parts[2]
+            part = word.rstrip(string.punctuation)
+            if part.isascii() and part.isalpha() or _SIMPLE.fullmatch(part):
+                simple.append(word)
+                letters.append(part.lower())
+                marks.append(word[len(part):])
             else:
                 others.append(word)
-        parts = {p for pair in simple.values() for p in pair}
+        parts = set(letters).union(marks)
         new = list(parts - self.parts.keys())
         if len(self.parts) + len(new) > REMEMBERED:
             self.parts = {p: self.parts[p] for p in parts & self.parts.keys()} | {"": b""}
         if new:
             self.parts.update(zip(new, self._merge(new)))
-        ids = self.parts
-        found = {word: ids[a] + ids[b] for word, (a, b) in simple.items()}
+        ids = self.parts.__getitem__
+        found = dict(zip(simple, map(add, map(ids, letters), map(ids, marks))))
         for word, e in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             found[word] = np.array(e.ids, "<u4").tobytes()
         return found
