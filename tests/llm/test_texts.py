@@ -167,6 +167,14 @@ def test_word_ids_equal_the_library(tokenizer_dir):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_marks_and_digits_inside_words_need_no_library(tokenizer_dir):
+    encoder = WordEncoder(f"{tokenizer_dir}/word_bpe_49k.json")
+    texts = ["It's 5 o'clock!'s", "(Über)A4/b2...\tnaïve\r\n'RE're", "", " \n "]
+    expected = [e.ids for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
+    encoder.library = None
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_a_small_memory_gives_the_same_ids(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(encoding, "REMEMBERED", 20)
     encoder, merged = WordEncoder(f"{tokenizer_dir}/word_bpe_49k.json"), []
