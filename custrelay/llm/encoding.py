@@ -56,6 +56,10 @@ class WordEncoder:
         self.inside, self.last = np.full(256, -1, np.int64), np.full(256, -1, np.int64)
         for byte, name in zip(letters.encode(), names):
             self.inside[byte], self.last[byte] = vocabulary[name], vocabulary[name + END_OF_WORD]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered parts, which take most of an encoder's memory."""
         self._remember([], np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4"))
 
     def _remember(self, parts: list[str], starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:

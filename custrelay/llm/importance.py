@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custrelay.llm import textarrays as ta
+from custrelay.llm.tables import returning_memory
 from custrelay.session import cut_lineage
 
 BUCKETS = 10_000
@@ -80,7 +81,7 @@ def fit_log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:
                                          ["bucket", "raw", "target"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id", "left")
-    counts = rows.select("target", "text").mapInArrow(run, "bucket long, raw long, target long") \
+    counts = rows.select("target", "text").mapInArrow(returning_memory(run), "bucket long, raw long, target long") \
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     raw[counts.bucket] += counts.raw

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custrelay.llm.encoding import word_encoder
+from custrelay.llm.tables import returning_memory
 
 LENGTH = 2048
 END_ID = 1
@@ -100,9 +101,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, en
                     [*kept.columns, pa.array(start, pa.int64()), pa.array(sizes, pa.int64()),
                      pa.array(total, pa.int64()), pa.array(pieces, pa.binary())],
                     names=[*columns, "start", "length", "doc_tokens", "ids"])
+        encoder.forget()
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(run, f"{kinds}, start long, length long, doc_tokens long, ids binary")
+    return docs.mapInArrow(returning_memory(run), f"{kinds}, start long, length long, doc_tokens long, ids binary")
 
 
 def _pack(length: int):
@@ -163,4 +165,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
                        F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = cut_documents(rows, tokenizer_file, length, end_id, _CODEC)
     dealt = pieces.repartition("grp").sortWithinPartitions("grp", "doc_id", "start", "doc_tokens")
-    return dealt.mapInArrow(_pack(length), f"{_PIECE}, sequence_id long, offset long")
+    return dealt.mapInArrow(returning_memory(_pack(length)), f"{_PIECE}, sequence_id long, offset long")

@@ -217,6 +217,18 @@ def test_tokens_of_odd_rows(odd_docs, tokenizer_dir):
     assert [r.doc_id for r in rows if r.over_limit] == [6]
 
 
+def test_idle_workers_remember_no_words_after_packing(odd_docs, tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(encoding.word_encoder(path).parts)])], ["n"])
+
+    assert packing.pack_documents(odd_docs, path).filter("length > 1").count()
+    rows = odd_docs.sparkSession.range(0, 8, 1, 8).mapInArrow(remembered, "n long").collect()
+    assert {r.n for r in rows} == {0}
+
+
 def test_first_fit_decreasing():
     rng = np.random.default_rng(7)
     sizes = rng.integers(1, 100, 500).tolist()
