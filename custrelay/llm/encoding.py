@@ -17,6 +17,8 @@ from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from custrelay.llm.merging import MergeTable
 
@@ -79,9 +81,7 @@ class WordEncoder:
         return symbols, np.bincount(owner, minlength=len(raw))
 
     def _cut(self, text: str, others: set[str]) -> list[str]:
-        """Parts of a text in lower case; words that only the library cuts right stay whole and are put in ``others``."""
-        if not _OTHER.search(text):
-            return _PARTS.findall(text.lower())
+        """Parts in lower case; words that only the library cuts right stay whole and are put in ``others``."""
         parts = []
         for word in text.replace("\n", " ").split(" "):
             if _OTHER.search(word):
@@ -118,8 +118,9 @@ class WordEncoder:
         """Each text's ids, 4 bytes each; many texts together cost less than one by one."""
         others: set[str] = set()
         known, number, rows = len(self.parts), self.parts.__getitem__, []
-        for text in texts:
-            cut = self._cut(text, others)
+        odd = pc.match_substring_regex(pa.array(texts, pa.large_string()), _OTHER.pattern).to_pylist()
+        for text, has_others in zip(texts, odd):
+            cut = self._cut(text, others) if has_others else _PARTS.findall(text.lower())
             rows.append(np.fromiter(map(number, cut), np.int64, len(cut)))
         if len(self.parts) > known:
             self._learn(list(islice(self.parts, known, None)), others)

@@ -10,6 +10,8 @@ import numpy as np
 # Symbols of a word above which its merges are taken from a heap: in arrays, each
 # step reads the whole word, and the number of steps grows with the word.
 LONG_WORD = 256
+# Bits of the index into the table of pairs; few pairs share a place in it.
+_INDEX_BITS = 19
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -26,6 +28,10 @@ class MergeTable:
         order = np.argsort(left * width + right)
         self.width = width
         self.pairs, self.ranks, self.results = (left * width + right)[order], rank[order], result[order]
+        # the row of the only pair at each place, -1 without any, -2 if there are more
+        places, first, n = np.unique(self._place(self.pairs), return_index=True, return_counts=True)
+        self.index = np.full(1 << _INDEX_BITS, -1, np.int32)
+        self.index[places] = np.where(n == 1, first, -2)
         # where a pair with the result of a merge can come before other places of that
         # merge, only the leftmost place is merged at a time
         least = np.full(width, _NO_RANK, np.int64)
@@ -34,11 +40,17 @@ class MergeTable:
         self.one_by_one = np.zeros(int(rank.max(initial=0)) + 1, bool)
         np.logical_or.at(self.one_by_one, rank, least[result] <= rank)
 
+    @staticmethod
+    def _place(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _INDEX_BITS)
+
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Row of each pair in the table, or -1; negative symbols never merge."""
         wanted = left * self.width + right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), at, -1)
+        at = self.index[self._place(wanted)]
+        shared = np.flatnonzero(at == -2)
+        at[shared] = np.minimum(np.searchsorted(self.pairs, wanted[shared]), len(self.pairs) - 1)
+        return np.where((at >= 0) & (self.pairs[at] == wanted) & (left >= 0) & (right >= 0), at, -1)
 
     @cached_property
     def _by_pair(self) -> dict[int, tuple[int, int]]:

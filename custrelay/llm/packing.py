@@ -27,7 +27,8 @@ GROUP_DOCUMENTS = 4096
 # Most remainders packed together, should a group turn out larger than expected.
 GROUP_PIECES = 4 * GROUP_DOCUMENTS
 _ID = np.dtype("<u4")
-_TEXTS = 256
+# Bytes of text encoded together, about; more cost less time, but need more memory.
+_TEXT_BYTES = 4 << 20
 # Ids cross the shuffle compressed, in which they take a third less room there.
 _CODEC = "zstd"
 
@@ -82,8 +83,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, en
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, width = word_encoder(tokenizer_file), length * _ID.itemsize
         for batch in batches:
-            for first in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(first, _TEXTS)
+            together = max(1, batch.num_rows * _TEXT_BYTES // max(1, batch.nbytes))
+            for first in range(0, batch.num_rows, together):
+                part = batch.slice(first, together)
                 texts = [t or "" for t in part.column(part.schema.get_field_index("text")).to_pylist()]
                 row, start, total, pieces = [], [], [], []
                 for i, ids in enumerate(encoder.encode(texts)):
